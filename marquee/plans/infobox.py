@@ -276,3 +276,21 @@ def infobox_record_slice(spark: SparkSession, tables_dir: str, start: int = 3600
 def sample_infobox_records(spark: SparkSession, tables_dir: str, n: int = 10, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` distinct raw records, repeatable for a seed."""
     return TB.sample_rows(FM.read_infobox_text(spark, tables_dir), n, "rec_pos", seed)
+
+
+def link_records(records: DataFrame) -> DataFrame:
+    """``(rec_pos, group_id)``: records linked transitively by a shared film id or page address."""
+    from marquee.operators.linkage import connected_components
+
+    keyed = with_imdb_id(records).select(
+        "rec_pos", "imdb_id", V.string_or_null(F.col("rec")["url"]).alias("url"))
+    edges = keyed.select(F.col("rec_pos").alias("node"), F.explode(F.array(
+        F.when(F.col("imdb_id").isNotNull(), F.concat(F.lit("id:"), F.col("imdb_id"))),
+        F.when(F.col("url").isNotNull(), F.concat(F.lit("url:"), F.col("url"))))).alias("key"))
+    comps = connected_components(keyed.select(F.col("rec_pos").alias("node")), edges)
+    return comps.select(F.col("node").alias("rec_pos"), F.col("component").alias("group_id"))
+
+
+def link_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group records describing the same film: shared film id or page address, transitively."""
+    return link_records(FM.read_infobox(spark, tables_dir))

@@ -1,0 +1,17 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each ``<job>.sql`` file sits here, named for the job it states, and reads
+the raw tables as views under their own names.  The tests run it in DuckDB
+and compare with the Spark job.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name -> SQL text, for every ``.sql`` file in this folder."""
+    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
