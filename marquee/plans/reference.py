@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
-Each ``<job>.sql`` file sits here, named for the job it states, and reads
-the raw tables as views under their own names.  The tests run it in DuckDB
+Each ``<job>.sql`` file sits in this folder beside the job's code, named
+for the job it states, and reads the raw tables as views under their own
+names.  The tests run it in DuckDB
 and compare with the Spark job.
 """
 
