@@ -20,6 +20,7 @@ def read_csv_text(spark: SparkSession, path: str, na_tokens: Sequence[str] = ())
     """Headed CSV with every column as text; empty fields and ``na_tokens`` read as null."""
     df = (spark.read.option("header", True).option("multiLine", True)
           .option("quote", '"').option("escape", '"').option("inferSchema", False)
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("mode", "PERMISSIVE").csv(path))
     if na_tokens:
         tokens = list(na_tokens)
@@ -35,7 +36,10 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write headed CSV, quoting fields with commas, quotes or line breaks and
-    doubling inner quotes; null is written as an empty field."""
+    doubling inner quotes; null is written as an empty field and white space
+    around values is kept."""
     out = df.coalesce(1) if single_file else df
     (out.write.option("header", True).option("quote", '"').option("escape", '"')
-     .option("nullValue", "").option("emptyValue", '""').mode("errorifexists").csv(path))
+     .option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .mode("errorifexists").csv(path))
