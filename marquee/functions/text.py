@@ -1,5 +1,10 @@
 """Free-text normalisation: money, dates, durations and identifiers.
 
+Each parser comes in two steps, ``*_match`` (find the figure) and
+``*_from_match`` (convert it).  Jobs project the match into its own column
+first: Catalyst does not inline an expensive column used several times, so
+the generated code stays small and each regex runs once per value.
+
 Scraped values mix many notations ("$21.5 million", "$1,234,567", ranges,
 footnote markers, lists of fragments).  Each parser here is a pure column
 expression built from Java regular expressions and native casts, so it runs
@@ -68,15 +73,19 @@ def strip_citations(text: Column) -> Column:
     return F.regexp_replace(text, F.lit(_U + CITATION), F.lit(""))
 
 
-def money_value(text: Column) -> Column:
-    """Dollar amount of the leftmost money figure in ``text`` as a double.
+def money_match(text: Column) -> Column:
+    """The leftmost money figure in ``text`` (either format, case-insensitive), or null."""
+    return F.regexp_substr(text, F.lit(f"{_IU}{MONEY_FORM_ONE}|{MONEY_FORM_TWO}"))
+
+
+def money_from_match(m: Column) -> Column:
+    """Dollar amount of a figure found by ``money_match``.
 
     "$<n> million" multiplies by 10^6 and "$<n> billion" by 10^9 (matching is
     case-insensitive, and "millon" is tolerated).  "$1,234,567" drops the
     dollar sign and commas but keeps dots, so "$1.234" is 1.234 and
-    "$1.234.567" is not a number.  No match, or no valid number, gives null.
+    "$1.234.567" is not a number.  No figure, or no valid number, gives null.
     """
-    m = F.regexp_substr(text, F.lit(f"{_IU}{MONEY_FORM_ONE}|{MONEY_FORM_TWO}"))
     scaled = F.regexp_replace(m, F.lit(r"(?U)\$|\s|[a-zA-Z]"), F.lit("")).try_cast("double")
     plain = F.regexp_replace(m, F.lit(r"(?U)\$|,|\s"), F.lit("")).try_cast("double")
     return (F.when(m.rlike(_IU + r"^\$\s*\d+\.?\d*\s*milli?on"), scaled * F.lit(1e6))
@@ -84,9 +93,19 @@ def money_value(text: Column) -> Column:
             .when(m.rlike(_IU + "^" + MONEY_FORM_TWO), plain))
 
 
+def money_value(text: Column) -> Column:
+    """Dollar amount of the leftmost money figure in ``text`` as a double."""
+    return money_from_match(money_match(text))
+
+
+def box_office_match(text: Column) -> Column:
+    """Box-office text: ranges collapsed, then the leftmost money figure."""
+    return money_match(collapse_ranges(text))
+
+
 def box_office_value(text: Column) -> Column:
     """Box-office text to dollars: ranges collapsed, then the money rule."""
-    return money_value(collapse_ranges(text))
+    return money_from_match(box_office_match(text))
 
 
 def budget_text(text: Column) -> Column:
@@ -94,20 +113,31 @@ def budget_text(text: Column) -> Column:
     return strip_citations(collapse_ranges(text))
 
 
+def budget_match(text: Column) -> Column:
+    """Budget text: ranges collapsed, footnotes removed, then the leftmost money figure."""
+    return money_match(budget_text(text))
+
+
 def budget_value(text: Column) -> Column:
     """Budget text to dollars: ranges collapsed, footnotes removed, money rule."""
-    return money_value(budget_text(text))
+    return money_from_match(budget_match(text))
 
 
-def release_date_value(text: Column) -> Column:
-    """First date in ``text`` in one of four case-sensitive formats.
+def release_date_match(text: Column) -> Column:
+    """The leftmost date in one of the four formats (case-sensitive), or null.
 
     At each position the formats are tried in order: "July 11, 1990",
-    "1990-07-11" (any separator), "July 1990", "1990".  A missing day or
-    month is 1.  No match, or an impossible date, gives null.
+    "1990-07-11" (any separator), "July 1990", "1990".
     """
-    m = F.regexp_substr(text, F.lit(
+    return F.regexp_substr(text, F.lit(
         _U + "|".join([DATE_FORM_ONE, DATE_FORM_TWO, DATE_FORM_THREE, DATE_FORM_FOUR])))
+
+
+def date_from_match(m: Column) -> Column:
+    """Calendar date of a text found by ``release_date_match``.
+
+    A missing day or month is 1; an impossible date gives null.
+    """
     spaced = F.regexp_replace(m, F.lit(r"(?U)\s"), F.lit(" "))
     numeric = F.concat_ws("-", F.substring(m, 1, 4), F.substring(m, 6, 2), F.substring(m, 9, 2))
     return (F.when(m.rlike(_U + "^" + DATE_FORM_ONE + "$"), F.try_to_date(spaced, "MMMM d, yyyy"))
@@ -116,6 +146,11 @@ def release_date_value(text: Column) -> Column:
             .when(m.rlike(r"^\d{4}$"), F.try_to_date(m, "yyyy")))
 
 
+def release_date_value(text: Column) -> Column:
+    """First date in ``text`` in one of four case-sensitive formats (see ``release_date_match``)."""
+    return date_from_match(release_date_match(text))
+
+
 def duration_minutes(text: Column) -> Column:
     """Running-time text to minutes, from the leftmost case-sensitive match.
 

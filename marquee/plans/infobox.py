@@ -29,7 +29,7 @@ def film_records(records: DataFrame) -> DataFrame:
 
 def with_imdb_id(records: DataFrame) -> DataFrame:
     """Add ``imdb_link`` (the link when it is a string) and ``imdb_id``."""
-    link = V.string_or_null(F.col("rec")["imdb_link"])
+    link = V.key_string("rec", "imdb_link")
     return records.withColumn("imdb_link", link).withColumn("imdb_id", TX.extract_imdb_id(F.col("imdb_link")))
 
 
@@ -45,30 +45,43 @@ def fold_and_merge(records: DataFrame) -> DataFrame:
 
 
 def clean_films(records: DataFrame) -> DataFrame:
-    """Raw records to one typed row per film id."""
+    """Raw records to one typed row per film id.
+
+    Three projections: raw texts and lists, then the matched figures, then
+    the typed values; each regex runs once per value.
+    """
     merged = fold_and_merge(dedupe_films(records))
-    rec = F.col("rec")
-    box = V.flatten_text(rec["Box office"])
-    budget = V.flatten_text(rec["Budget"])
-    released = V.flatten_text(rec["Release date"])
-    running = V.flatten_text(rec["Running time"])
-    return merged.select(
+    texts = merged.select(
         "rec_pos", "imdb_id",
-        V.string_or_null(rec["url"]).alias("url"),
-        V.string_or_null(rec["title"]).alias("title"),
+        V.key_string("rec", "url").alias("url"),
+        V.key_string("rec", "title").alias("title"),
         "imdb_link",
-        TX.box_office_value(box).alias("box_office"),
-        TX.budget_value(budget).alias("budget"),
-        TX.release_date_value(released).alias("release_date"),
-        TX.duration_minutes(running).alias("running_time"),
-        *[V.as_text_list(rec[k]).alias(name) for name, k in FM.CREDIT_COLUMNS.items()],
+        V.key_text("rec", "Box office").alias("_box"),
+        V.key_text("rec", "Budget").alias("_budget"),
+        V.key_text("rec", "Release date").alias("_released"),
+        V.key_text("rec", "Running time").alias("_running"),
+        *[V.key_text_list("rec", k).alias(name) for name, k in FM.CREDIT_COLUMNS.items()],
+    )
+    matched = texts.select(
+        "*",
+        TX.box_office_match(F.col("_box")).alias("_box_m"),
+        TX.budget_match(F.col("_budget")).alias("_budget_m"),
+        TX.release_date_match(F.col("_released")).alias("_date_m"),
+    )
+    return matched.select(
+        "rec_pos", "imdb_id", "url", "title", "imdb_link",
+        TX.money_from_match(F.col("_box_m")).alias("box_office"),
+        TX.money_from_match(F.col("_budget_m")).alias("budget"),
+        TX.date_from_match(F.col("_date_m")).alias("release_date"),
+        TX.duration_minutes(F.col("_running")).alias("running_time"),
+        *FM.CREDIT_COLUMNS,
     )
 
 
 def merged_text(records: DataFrame, key: str) -> DataFrame:
     """Deduplicated film records with a non-null merged ``key``, as ``(rec_pos, value)``."""
     merged = fold_and_merge(dedupe_films(records))
-    return (merged.select("rec_pos", V.flatten_text(F.col("rec")[key]).alias("value"))
+    return (merged.select("rec_pos", V.key_text("rec", key).alias("value"))
             .where(F.col("value").isNotNull()))
 
 
@@ -99,7 +112,7 @@ def merge_synonym_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Synonymous keys resolved onto ten canonical list-valued fields."""
     records = FM.read_infobox(spark, tables_dir)
     return records.select("rec_pos", *[
-        V.as_text_list(R.pick_first_present(FM.SYNONYMS[key])).alias(name)
+        F.expr(V.as_text_list_sql(R.pick_first_present_sql(FM.SYNONYMS[key]))).alias(name)
         for name, key in FM.SYNONYM_COLUMNS.items()])
 
 
@@ -146,29 +159,29 @@ def drop_sparse_infobox_columns(spark: SparkSession, tables_dir: str) -> DataFra
 
 def _raw_field(spark: SparkSession, tables_dir: str, key: str) -> DataFrame:
     records = FM.read_infobox(spark, tables_dir)
-    return (records.select("rec_pos", V.flatten_text(F.col("rec")[key]).alias("raw"))
+    return (records.select("rec_pos", V.key_text("rec", key).alias("raw"))
             .where(F.col("raw").isNotNull()))
 
 
 def parse_box_office(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box-office text of every record normalised to dollars."""
-    raw = _raw_field(spark, tables_dir, "Box office")
+    raw = _raw_field(spark, tables_dir, "Box office").withColumn("_m", TX.box_office_match(F.col("raw")))
     return raw.select("rec_pos", F.col("raw").alias("box_office_raw"),
-                      TX.box_office_value(F.col("raw")).alias("box_office"))
+                      TX.money_from_match(F.col("_m")).alias("box_office"))
 
 
 def parse_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Budget text of every record normalised to dollars."""
-    raw = _raw_field(spark, tables_dir, "Budget")
+    raw = _raw_field(spark, tables_dir, "Budget").withColumn("_m", TX.budget_match(F.col("raw")))
     return raw.select("rec_pos", F.col("raw").alias("budget_raw"),
-                      TX.budget_value(F.col("raw")).alias("budget"))
+                      TX.money_from_match(F.col("_m")).alias("budget"))
 
 
 def parse_release_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Release-date text of every record normalised to a calendar date."""
-    raw = _raw_field(spark, tables_dir, "Release date")
+    raw = _raw_field(spark, tables_dir, "Release date").withColumn("_m", TX.release_date_match(F.col("raw")))
     return raw.select("rec_pos", F.col("raw").alias("release_date_raw"),
-                      TX.release_date_value(F.col("raw")).alias("release_date"))
+                      TX.date_from_match(F.col("_m")).alias("release_date"))
 
 
 def parse_running_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,11 +194,10 @@ def parse_running_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_infobox_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per record key, in object order, with the kind and text of its value."""
     keys = R.explode_keys(FM.read_infobox(spark, tables_dir))
-    v = F.col("value")
     return keys.select("rec_pos", F.col("key_index").cast("int"), "key",
-                       V.value_kind(v).alias("value_kind"),
-                       V.scalar_text(v).alias("text_value"),
-                       V.element_texts(v).alias("list_value"))
+                       V.column_kind("value").alias("value_kind"),
+                       V.column_scalar_text("value").alias("text_value"),
+                       V.column_element_texts("value").alias("list_value"))
 
 
 def widen_infobox_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,7 +208,7 @@ def widen_infobox_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def infobox_key_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every key with the kinds of value it holds and in how many records."""
     keys = R.explode_keys(FM.read_infobox(spark, tables_dir))
-    return (keys.select("key", V.value_kind(F.col("value")).alias("value_kind"))
+    return (keys.select("key", V.column_kind("value").alias("value_kind"))
             .groupBy("key", "value_kind").agg(F.count(F.lit(1)).alias("records")))
 
 
@@ -214,7 +226,7 @@ def infobox_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def non_string_infobox_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values that are neither strings nor JSON null: lists, numbers, objects."""
     keys = R.explode_keys(FM.read_infobox(spark, tables_dir))
-    kinds = keys.select("rec_pos", "key", V.value_kind(F.col("value")).alias("value_kind"),
+    kinds = keys.select("rec_pos", "key", V.column_kind("value").alias("value_kind"),
                         V.json_text(F.col("value")).alias("value_json"))
     return kinds.where(~F.col("value_kind").isin("string", "null"))
 
@@ -224,8 +236,8 @@ def money_format_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = FM.read_infobox(spark, tables_dir)
     merged = fold_and_merge(dedupe_films(records))
     values = merged.select(F.explode(F.array(
-        F.struct(F.lit("box_office").alias("field"), V.flatten_text(F.col("rec")["Box office"]).alias("value")),
-        F.struct(F.lit("budget").alias("field"), V.flatten_text(F.col("rec")["Budget"]).alias("value")),
+        F.struct(F.lit("box_office").alias("field"), V.key_text("rec", "Box office").alias("value")),
+        F.struct(F.lit("budget").alias("field"), V.key_text("rec", "Budget").alias("value")),
     )).alias("e")).select("e.*").where(F.col("value").isNotNull())
     one = F.col("value").rlike("(?iUd)" + TX.MONEY_COVERAGE_ONE)
     two = F.col("value").rlike("(?iUd)" + TX.MONEY_COVERAGE_TWO)
@@ -254,9 +266,9 @@ def unparsed_money_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box-office and budget texts that match neither money format, for review."""
     merged = fold_and_merge(dedupe_films(FM.read_infobox(spark, tables_dir)))
     values = merged.select("rec_pos", F.explode(F.array(
-        F.struct(F.lit("box_office").alias("field"), V.flatten_text(F.col("rec")["Box office"]).alias("value")),
+        F.struct(F.lit("box_office").alias("field"), V.key_text("rec", "Box office").alias("value")),
         F.struct(F.lit("budget").alias("field"),
-                 TX.strip_citations(V.flatten_text(F.col("rec")["Budget"])).alias("value")),
+                 TX.strip_citations(V.key_text("rec", "Budget")).alias("value")),
     )).alias("e")).select("rec_pos", "e.*").where(F.col("value").isNotNull())
     return values.where(~TX.matches_any(F.col("value"), [TX.MONEY_COVERAGE_ONE, TX.MONEY_COVERAGE_TWO]))
 
@@ -283,7 +295,7 @@ def link_records(records: DataFrame) -> DataFrame:
     from marquee.operators.linkage import connected_components
 
     keyed = with_imdb_id(records).select(
-        "rec_pos", "imdb_id", V.string_or_null(F.col("rec")["url"]).alias("url"))
+        "rec_pos", "imdb_id", V.key_string("rec", "url").alias("url"))
     edges = keyed.select(F.col("rec_pos").alias("node"), F.explode(F.array(
         F.when(F.col("imdb_id").isNotNull(), F.concat(F.lit("id:"), F.col("imdb_id"))),
         F.when(F.col("url").isNotNull(), F.concat(F.lit("url:"), F.col("url"))))).alias("key"))

@@ -86,11 +86,11 @@ def joined_sources(spark: SparkSession, tables_dir: str, with_language: bool = F
 def _language_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merged 'Language' of each deduplicated film, keeping string vs list."""
     merged = IB.fold_and_merge(IB.dedupe_films(FM.read_infobox(spark, tables_dir)))
-    v = F.col("rec")["Language"]
-    kind = V.value_kind(v)
+    v = V.key_sql("rec", "Language")
     return merged.select("rec_pos",
-                         F.when(kind == "string", V.string_or_null(v)).alias("language_text"),
-                         F.when(kind == "list", F.try_variant_get(v, "$", "array<string>")).alias("language_list"))
+                         V.key_string("rec", "Language").alias("language_text"),
+                         F.expr(f"CASE WHEN startswith(schema_of_variant({v}), 'ARRAY') "
+                                f"THEN try_variant_get({v}, '$', 'array<string>') END").alias("language_list"))
 
 
 # ---------------------------------------------------------------------------

@@ -21,7 +21,9 @@ def build_session(app_name: str = "marquee", master: str | None = None,
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions
     at run time; skew-join splitting handles hot keys such as one very
-    popular film in the ratings log.
+    popular film in the ratings log.  Call-site capture for DataFrame error
+    messages is turned off: it costs three JVM round trips per column
+    function, which dominates building the jobs' large expression trees.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,7 +33,8 @@ def build_session(app_name: str = "marquee", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.python.sql.dataFrameDebugging.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

@@ -10,17 +10,30 @@ differ only by case, and keys with dots or trailing spaces all survive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 RECORD_MAP = "map<string,variant>"
 
 
+def settle(value: Column) -> Column:
+    """``value`` emitted through a generator, as a barrier for filters.
+
+    Catalyst pushes a filter below a projection by copying each referenced
+    column's expression into the filter, once per reference.  Filters on a
+    parsed record would then parse the record again for every key they
+    test.  A filter on a generator's output is never pushed below the
+    generator, so the expensive value is computed exactly once per row.
+    Use as ``select(..., F.explode(F.array(value)))``-style column.
+    """
+    return F.explode(F.array(value))
+
+
 def parse_records(df: DataFrame, pos_col: str = "rec_pos", text_col: str = "record") -> DataFrame:
-    """Parse a table of JSON object texts into ``(rec_pos, rec)``."""
+    """Parse a table of JSON object texts into ``(rec_pos, rec)``; each text is parsed once."""
     return df.select(F.col(pos_col).cast("bigint").alias("rec_pos"),
-                     F.from_json(F.col(text_col), RECORD_MAP).alias("rec"))
+                     settle(F.from_json(F.col(text_col), RECORD_MAP)).alias("rec"))
 
 
 def read_record_table(spark: SparkSession, path: str, pos_col: str = "rec_pos",

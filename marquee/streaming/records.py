@@ -26,9 +26,8 @@ RECORD_TEXT_SCHEMA = T.StructType([T.StructField("rec_pos", T.LongType()),
 def earliest_film_per_id(records: DataFrame) -> DataFrame:
     """Per film id, the lowest-position film record's ``(rec_pos, url, title)``."""
     films = IB.with_imdb_id(IB.film_records(records))
-    rec = F.col("rec")
-    slim = films.select("imdb_id", F.struct("rec_pos", V.string_or_null(rec["url"]).alias("url"),
-                                            V.string_or_null(rec["title"]).alias("title")).alias("r"))
+    slim = films.select("imdb_id", F.struct("rec_pos", V.key_string("rec", "url").alias("url"),
+                                            V.key_string("rec", "title").alias("title")).alias("r"))
     return (slim.groupBy("imdb_id").agg(F.min("r").alias("r"))
             .select("imdb_id", "r.rec_pos", "r.url", "r.title"))
 
