@@ -201,3 +201,21 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "movies_unrated": unrated_movies(spark, tables_dir),
         "ratings_raw": FM.read_ratings(spark, tables_dir),
     })
+
+
+def rating_summary(rated: DataFrame) -> DataFrame:
+    """Per film row: number of counted ratings and their mean, from the count columns.
+
+    The mean is the count-weighted average of the half-star values; films
+    without ratings get 0 ratings and a null mean.
+    """
+    cols = RT.rating_count_columns()
+    total = sum((F.col(c) for c in cols), F.lit(0))
+    weighted = sum((F.col(c) * F.lit(v) for c, v in zip(cols, FM.RATING_VALUES)), F.lit(0.0))
+    return rated.select("imdb_id", "kaggle_id", "title", total.cast("bigint").alias("ratings"),
+                        F.when(total > 0, weighted / total).alias("mean_rating"))
+
+
+def movie_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reconciled film with its counted ratings and mean rating."""
+    return rating_summary(movies_with_rating_counts(spark, tables_dir))

@@ -98,3 +98,25 @@ def approx_most_rated_movies(spark: SparkSession, tables_dir: str, k: int = 20)
     """The ``k`` most-rated films and their rating counts."""
     r = FM.read_ratings(spark, tables_dir).where(F.col("movieId").isNotNull())
     return SK.top_k_counts(r, "movieId", k, "ratings")
+
+
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """One row per (userId, movieId): the user's latest rating of the film.
+
+    Users sometimes rate a film again later with another value, and the log
+    repeats some rows.  The latest row wins (by timestamp, then by the higher
+    rating on a tie, so the result is deterministic); rows without a user, a
+    film or a rating are dropped.  A grouped ``max_by`` is combined map-side,
+    and (user, film) pairs are spread evenly, so no hot key forms.
+    """
+    rated = ratings.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull()
+                          & F.col("rating").isNotNull())
+    order = F.struct(F.coalesce(F.col("timestamp"), F.lit(-(2 ** 62))).alias("t"), F.col("rating").alias("r"))
+    best = F.max_by(F.struct("rating", "timestamp"), order).alias("_best")
+    return (rated.groupBy("userId", "movieId").agg(best, F.count(F.lit(1)).alias("versions"))
+            .select("userId", "movieId", "_best.rating", "_best.timestamp", "versions"))
+
+
+def latest_user_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ratings log reduced to each user's latest rating of each film."""
+    return latest_ratings(FM.read_ratings(spark, tables_dir))
