@@ -34,12 +34,27 @@ def approx_distinct_per_key(df: DataFrame, key: str, counted: str, name: str,
     """Estimated distinct non-null ``counted`` per ``key`` (HyperLogLog++).
 
     Sketches merge map-side, so a hot key ships one sketch per map task.  At
-    ``rsd=0.01`` a 5% error is about six standard errors; small counts are
-    nearly exact.
+    ``rsd=0.01`` a 5% error is about six standard errors, but each sketch is
+    a dense ~13 KB buffer per key and map task; see ``distinct_per_key`` for
+    many small keys.
     """
     return df.groupBy(key).agg(F.approx_count_distinct(counted, rsd).cast("double").alias(name))
 
 
+def distinct_per_key(df: DataFrame, key: str, counted: str, name: str) -> DataFrame:
+    """Exact distinct non-null ``counted`` per ``key``, in two skew-free steps.
+
+    First the distinct (key, value) pairs, shuffled on both columns so a hot
+    key spreads over all tasks; then a count per key, combined map-side.  The
+    shuffles are bounded by the input, whereas a sketch accurate enough for a
+    5% bound on every key costs a dense buffer per key and map task, which
+    for many small keys outgrows the rows themselves.  Keys whose values are
+    all null give 0.
+    """
+    pairs = df.where(F.col(key).isNotNull()).select(key, counted).distinct()
+    return pairs.groupBy(key).agg(F.count(counted).cast("double").alias(name))
+
+
 def top_k_counts(df: DataFrame, key: str, k: int, name: str) -> DataFrame:
     """The ``k`` keys with the most rows, ties broken by key.
 

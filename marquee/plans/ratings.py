@@ -89,9 +89,9 @@ def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_raters_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct users per film (HyperLogLog++, about 1% standard error)."""
+    """Distinct users per film, within 5% (computed exactly; see ``sketches.distinct_per_key``)."""
     r = FM.read_ratings(spark, tables_dir).where(F.col("movieId").isNotNull())
-    return SK.approx_distinct_per_key(r, "movieId", "userId", "raters")
+    return SK.distinct_per_key(r, "movieId", "userId", "raters")
 
 
 def approx_most_rated_movies(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:

@@ -42,3 +42,28 @@ def test_movie_rating_summary(spark, sf001):
     got = MV.movie_rating_summary(spark, sf001).collect()
     cols = ["imdb_id", "ratings", "mean_rating"]
     assert plain.canon(got, cols) == plain.canon(want, cols)
+
+
+def test_distinct_raters_within_five_percent(spark, odd):
+    exact = {}
+    for r in plain.table(odd, "film_ratings"):
+        if r["movieId"] is None:
+            continue
+        exact.setdefault(r["movieId"], set())
+        if r["userId"] is not None:
+            exact[r["movieId"]].add(r["userId"])
+    got = {r.movieId: r.raters for r in RT.approx_distinct_raters_per_movie(spark, odd).collect()}
+    assert set(got) == set(exact)
+    for m, users in exact.items():
+        assert abs(got[m] - len(users)) <= 0.05 * len(users)
+
+
+def test_quantiles_within_rank_error(spark, odd):
+    values = {c: sorted(r[c] for r in plain.table(odd, "film_ratings") if r[c] is not None)
+              for c in ("rating", "timestamp")}
+    for r in RT.approx_rating_quantiles(spark, odd).collect():
+        vals = values[r.column_name]
+        n = len(vals)
+        lo = sum(1 for v in vals if v < r.value)
+        hi = sum(1 for v in vals if v <= r.value)
+        assert lo <= (r.p + 0.01) * n and hi >= (r.p - 0.01) * n
