@@ -10,21 +10,20 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: str, order_is_unique: bool = True) -> DataFrame:
-    """One row per ``keys``: the row with the smallest ``order``.
+def keep_first(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """One row per ``keys``: the row with the smallest ``order`` (which must be unique).
 
-    Null keys form one group, as in an equality-with-nulls grouping.  The
-    winners are found with a min aggregate, which Spark combines map-side, so
-    a hot key (even one holding a third of all rows) costs one partial row per
-    map task instead of one huge sort in one task.  The winners are then
-    matched back on ``order``, which must be unique per row.
+    Null keys form one group, as in an equality-with-nulls grouping.  A
+    first-row-per-key window is planned with ``WindowGroupLimit``: each map
+    task keeps only its best row per key before the shuffle, so a hot key
+    (even one holding a third of all rows) ships one row per task, and the
+    input is scanned once.
     """
-    if not order_is_unique:
-        raise ValueError("keep_first needs a unique ordering column")
-    winners = df.groupBy(*keys).agg(F.min(order).alias(order))
-    return df.join(winners.select(order), order, "left_semi")
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(order)))
+    return df.withColumn("_first", rank).where(F.col("_first") == 1).drop("_first")
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[str]) -> DataFrame:
