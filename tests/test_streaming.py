@@ -96,3 +96,20 @@ def test_watermark_drops_rows_later_than_allowed(spark):
     days = sorted(r["window_start"].timestamp() // day for r in spark.read.parquet(f"{root}/out").collect())
     assert 12 not in days
     assert 10 in days
+
+
+def test_stream_movies_rating_counts_equals_batch(spark, sf001):
+    from marquee.plans import movies as MV
+    got = SR.stream_movies_rating_counts(spark, sf001)
+    want = MV.movies_with_rating_counts(spark, sf001)
+    assert got.columns == want.columns
+    assert multiset(got) == multiset(want)
+
+
+def test_stream_jobs_on_the_tables(spark, sf001):
+    ratings = FM.read_ratings(spark, sf001)
+    assert multiset(SR.stream_rating_counts(spark, sf001)) == multiset(RT.counts_by_value(ratings))
+    logged = SR.stream_ratings_to_table(spark, sf001)
+    assert logged.count() == ratings.count() and logged.exceptAll(ratings).count() == 0
+    films = {r["imdb_id"]: r["rec_pos"] for r in SRec.stream_film_record_filter(spark, sf001).collect()}
+    assert films == {k: p for p, _, k in plain.deduped_films(sf001)}
