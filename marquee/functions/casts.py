@@ -72,3 +72,8 @@ def epoch_seconds_to_timestamp(seconds: Column) -> Column:
 def epoch_seconds_to_utc_date(seconds: Column) -> Column:
     """The UTC calendar day of epoch seconds, independent of the session zone."""
     return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+
+
+def cast_lenient(text: Column, default: float | None = None) -> Column:
+    """Text to double; text that is not a number, or is empty, gives ``default``."""
+    return F.coalesce(lenient_double(text), F.lit(default).cast("double"))

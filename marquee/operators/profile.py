@@ -112,3 +112,36 @@ def compare_bins(df: DataFrame, x: Column, y: Column, width: float, fill_null: b
     return (df.select(F.floor(x / F.lit(width)).cast("bigint").alias("x_bin"),
                       F.floor(y / F.lit(width)).cast("bigint").alias("y_bin"))
             .groupBy("x_bin", "y_bin").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def null_profile(df: DataFrame, name_col: str = "column_name") -> DataFrame:
+    """Per column, non-null and null counts, from one aggregate row."""
+    cols = df.columns
+    wide = df.agg(F.count(F.lit(1)).alias("__rows"),
+                  *[F.count(F.col(f"`{c}`")).alias(f"nn_{i}") for i, c in enumerate(cols)])
+    stack = ", ".join(f"'{c}', nn_{i}" for i, c in enumerate(cols))
+    return wide.select("__rows", F.expr(f"stack({len(cols)}, {stack}) as ({name_col}, non_null)")).select(
+        name_col, F.col("non_null").cast("bigint"),
+        (F.col("__rows") - F.col("non_null")).cast("bigint").alias("nulls"))
+
+
+def pattern_coverage(df: DataFrame, group: str, value: str, patterns: dict[str, str],
+                     neither: str | None = "neither", flags: str = "(?iUd)") -> DataFrame:
+    """Per ``group``: how many values match each named pattern anywhere, and how
+    many match none (``neither``); ``total`` is the number of values measured.
+
+    One aggregate with a conditional count per pattern, then unpivoted.
+    """
+    hits = {name: F.col(value).rlike(flags + p) for name, p in patterns.items()}
+    none = F.lit(True)
+    for h in hits.values():
+        none = none & ~h
+    aggs = [F.count_if(h).alias(n) for n, h in hits.items()]
+    names = list(patterns)
+    if neither:
+        aggs.append(F.count_if(none).alias(neither))
+        names.append(neither)
+    wide = df.groupBy(group).agg(*aggs, F.count(F.lit(1)).alias("total"))
+    stack = ", ".join(f"'{n}', `{n}`" for n in names)
+    return wide.select(group, F.expr(f"stack({len(names)}, {stack}) as (pattern, matches)"), "total").select(
+        group, "pattern", F.col("matches").cast("bigint"), F.col("total").cast("bigint"))

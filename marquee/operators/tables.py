@@ -127,3 +127,30 @@ def row_counts(named: Mapping[str, DataFrame], name_col: str = "stage",
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def filter_flag(df: DataFrame, col: str, keep: str) -> DataFrame:
+    """Rows whose ``col`` is exactly ``keep`` (case and spaces matter), without ``col``.
+
+    Null and any other text, such as the fragment of a corrupt row, are dropped.
+    """
+    return df.where(F.col(f"`{col}`") == F.lit(keep)).drop(col)
+
+
+def sparse_columns(df: DataFrame, max_null_fraction: float = 0.9) -> list[str]:
+    """Columns with ``nulls >= max_null_fraction * rows``, from one aggregate row.
+
+    An empty table counts every column as sparse.
+    """
+    cols = df.columns
+    row = df.agg(F.count(F.lit(1)).alias("__rows"),
+                 *[F.count(F.col(f"`{c}`")).alias(f"c{i}") for i, c in enumerate(cols)]).first()
+    total = row["__rows"]
+    return [c for i, c in enumerate(cols) if not (total - row[f"c{i}"] < max_null_fraction * total)]
+
+
+def drop_sparse_columns(df: DataFrame, max_null_fraction: float = 0.9,
+                        protect: Sequence[str] = ()) -> DataFrame:
+    """Drop columns that are at least ``max_null_fraction`` null, except ``protect``."""
+    drop = [c for c in sparse_columns(df, max_null_fraction) if c not in set(protect)]
+    return df.drop(*drop)

@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from marquee.functions import text as TX
 from marquee.functions import variant as V
+from marquee.operators import profile as PR
 from marquee.operators import records as R
 from marquee.operators import tables as TB
 from marquee.plans import films as FM
@@ -239,14 +240,8 @@ def money_format_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.struct(F.lit("box_office").alias("field"), V.key_text("rec", "Box office").alias("value")),
         F.struct(F.lit("budget").alias("field"), V.key_text("rec", "Budget").alias("value")),
     )).alias("e")).select("e.*").where(F.col("value").isNotNull())
-    one = F.col("value").rlike("(?iUd)" + TX.MONEY_COVERAGE_ONE)
-    two = F.col("value").rlike("(?iUd)" + TX.MONEY_COVERAGE_TWO)
-    counts = values.groupBy("field").agg(
-        F.count_if(one).alias("form_one"), F.count_if(two).alias("form_two"),
-        F.count_if(~one & ~two).alias("neither"), F.count(F.lit(1)).alias("total"))
-    return counts.select("field", F.expr(
-        "stack(3, 'form_one', form_one, 'form_two', form_two, 'neither', neither) as (pattern, matches)"),
-        "total").select("field", "pattern", F.col("matches").cast("bigint"), F.col("total").cast("bigint"))
+    return PR.pattern_coverage(values, "field", "value",
+                               {"form_one": TX.MONEY_COVERAGE_ONE, "form_two": TX.MONEY_COVERAGE_TWO})
 
 
 def running_time_format_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

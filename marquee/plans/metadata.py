@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import casts as C
 from marquee.operators import merge as MG
+from marquee.operators import profile as PR
 from marquee.operators import tables as TB
 from marquee.plans import films as FM
 
@@ -27,7 +28,7 @@ def non_adult(metadata: DataFrame) -> DataFrame:
 
     Corrupt rows (whose fields are shifted) and unflagged rows go too.
     """
-    return metadata.where(F.col("adult") == F.lit(ADULT_KEEP)).drop("adult")
+    return TB.filter_flag(metadata, "adult", ADULT_KEEP)
 
 
 def _bad_row_check() -> Column:
@@ -144,14 +145,7 @@ def metadata_flag_value_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 def metadata_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null and non-null counts for every metadata column, in one pass."""
-    md = FM.read_metadata(spark, tables_dir)
-    cols = md.columns
-    wide = md.agg(F.count(F.lit(1)).alias("__rows"), *[F.count(F.col(f"`{c}`")).alias(f"nn_{i}")
-                                                      for i, c in enumerate(cols)])
-    stack = ", ".join(f"'{c}', nn_{i}" for i, c in enumerate(cols))
-    return wide.select("__rows", F.expr(f"stack({len(cols)}, {stack}) as (column_name, non_null)")).select(
-        "column_name", F.col("non_null").cast("bigint"),
-        (F.col("__rows") - F.col("non_null")).cast("bigint").alias("nulls"))
+    return PR.null_profile(FM.read_metadata(spark, tables_dir))
 
 
 def metadata_repeated_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

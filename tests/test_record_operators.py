@@ -84,3 +84,18 @@ def test_pivot_counts_sum_to_counted_rows(spark):
     out = {r.movieId: r for r in TB.pivot_counts(df, "movieId", "rating", "userId", FM.RATING_VALUES, "rating_").collect()}
     assert out[1].rating_0_5 == 2 and out[1].rating_5_0 == 0 and out[1].rating_1_0 is None
     assert out[2].rating_2_5 == 1 and set(out) == {1, 2}
+
+
+def test_drop_sparse_columns_cut_at_ninety_percent(spark):
+    rows = [(i, "x" if i == 0 else None, "y" if i < 2 else None) for i in range(10)]
+    df = spark.createDataFrame(rows, "id int, nine_null string, eight_null string")
+    assert TB.drop_sparse_columns(df).columns == ["id", "eight_null"]
+    assert TB.drop_sparse_columns(df, protect=["nine_null"]).columns == ["id", "nine_null", "eight_null"]
+    empty = spark.createDataFrame([], "a int")
+    assert TB.drop_sparse_columns(empty).columns == []
+
+
+def test_filter_flag_keeps_exact_text_only(spark):
+    df = spark.createDataFrame([("False", 1), ("True", 2), ("false", 3), (" - junk", 4), (None, 5)], "adult string, n int")
+    out = TB.filter_flag(df, "adult", "False")
+    assert out.columns == ["n"] and [r.n for r in out.collect()] == [1]
