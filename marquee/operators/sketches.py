@@ -10,23 +10,20 @@ from pyspark.sql import functions as F
 
 def approx_quantiles(df: DataFrame, cols: Sequence[str], levels: Sequence[float],
                      accuracy: int = 10000) -> DataFrame:
-    """``(column_name, p, value)`` from Greenwald-Khanna sketches.
+    """``(column_name, p, value)`` from Greenwald-Khanna sketches, in one aggregate.
 
     Spark's ``approx_percentile`` keeps a mergeable sketch per partition; the
     rank error is at most ``1 / accuracy`` of the row count.
     """
     lv = [float(p) for p in levels]
     wide = df.agg(*[F.percentile_approx(F.col(c).cast("double"), lv, accuracy).alias(c) for c in cols])
-    parts = []
-    for c in cols:
-        parts.append(wide.select(F.lit(c).alias("column_name"),
-                                 F.posexplode(F.col(c)).alias("_i", "value"))
-                     .select("column_name", F.element_at(F.array(*[F.lit(p) for p in lv]),
-                                                         F.col("_i") + 1).alias("p"), "value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    levels_col = F.array(*[F.lit(p) for p in lv])
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                               F.arrays_zip(levels_col.alias("p"), F.col(c).alias("value")).alias("qs"))
+                      for c in cols])
+    return (wide.select(F.explode(pairs).alias("c"))
+            .select("c.column_name", F.explode("c.qs").alias("q"))
+            .select("column_name", "q.p", "q.value"))
 
 
 def approx_distinct_per_key(df: DataFrame, key: str, counted: str, name: str,

@@ -18,6 +18,7 @@ from marquee.operators import profile as PR
 from marquee.operators import records as R
 from marquee.operators import tables as TB
 from marquee.plans import films as FM
+from marquee.sources.records import RECORD_MAP, settle
 
 # ---------------------------------------------------------------------------
 # DataFrame-level steps
@@ -45,11 +46,13 @@ def fold_and_merge(records: DataFrame) -> DataFrame:
     return R.merge_synonyms(R.fold_keys(records, FM.ALT_TITLE_KEYS, "alt_titles"), FM.SYNONYMS)
 
 
-def clean_films(records: DataFrame) -> DataFrame:
+def clean_films(records: DataFrame, with_language_values: bool = False) -> DataFrame:
     """Raw records to one typed row per film id.
 
     Three projections: raw texts and lists, then the matched figures, then
-    the typed values; each regex runs once per value.
+    the typed values; each regex runs once per value.  With
+    ``with_language_values`` two more columns keep the merged 'Language'
+    value's form: ``language_text`` (a string) or ``language_list`` (a list).
     """
     merged = fold_and_merge(dedupe_films(records))
     texts = merged.select(
@@ -62,6 +65,7 @@ def clean_films(records: DataFrame) -> DataFrame:
         V.key_text("rec", "Release date").alias("_released"),
         V.key_text("rec", "Running time").alias("_running"),
         *[V.key_text_list("rec", k).alias(name) for name, k in FM.CREDIT_COLUMNS.items()],
+        *_language_forms(with_language_values),
     )
     matched = texts.select(
         "*",
@@ -76,9 +80,19 @@ def clean_films(records: DataFrame) -> DataFrame:
         TX.date_from_match(F.col("_date_m")).alias("release_date"),
         TX.duration_minutes(F.col("_running")).alias("running_time"),
         *FM.CREDIT_COLUMNS,
+        *(["language_text", "language_list"] if with_language_values else []),
     )
 
 
+def _language_forms(wanted: bool) -> list:
+    if not wanted:
+        return []
+    v = V.key_sql("rec", "Language")
+    return [V.key_string("rec", "Language").alias("language_text"),
+            F.expr(f"CASE WHEN startswith(schema_of_variant({v}), 'ARRAY') "
+                   f"THEN try_variant_get({v}, '$', 'array<string>') END").alias("language_list")]
+
+
 def merged_text(records: DataFrame, key: str) -> DataFrame:
     """Deduplicated film records with a non-null merged ``key``, as ``(rec_pos, value)``."""
     merged = fold_and_merge(dedupe_films(records))
@@ -98,7 +112,7 @@ def clean_infobox_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_film_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records that describe films, returned as stored."""
     raw = FM.read_infobox_text(spark, tables_dir)
-    parsed = raw.withColumn("rec", F.from_json("record", "map<string,variant>"))
+    parsed = raw.select("rec_pos", "record", settle(F.from_json("record", RECORD_MAP)).alias("rec"))
     return film_records(parsed).select("rec_pos", "record")
 
 
@@ -131,19 +145,19 @@ def sparse_field_report(rows: DataFrame, max_null_fraction: float = 0.9) -> Data
     """Per field, non-null count, total rows and whether the field is kept.
 
     ``rows`` holds ``(rec, alt_titles, imdb_id)``.  A field is kept when
-    ``total - non_null < max_null_fraction * total``.  The per-field
-    aggregate has one row per distinct key, so the final window over it is
-    tiny whatever the row count.
+    ``total - non_null < max_null_fraction * total``.  Each row contributes
+    one entry per key, plus ``imdb_id``, ``alt_titles`` when present and a
+    row marker, all in one pass; the per-field aggregate has one row per
+    distinct key, so the final window over it is tiny whatever the row count.
     """
-    per_key = (rows.select(F.explode("rec").alias("field", "value"))
-               .select("field", (~F.is_variant_null("value")).cast("int").alias("nn")))
-    extra = rows.select(
-        F.explode(F.array(
-            F.when(F.col("alt_titles").isNotNull(), F.struct(F.lit("alt_titles").alias("field"), F.lit(1).alias("nn"))),
-            F.struct(F.lit("imdb_id").alias("field"), F.col("imdb_id").isNotNull().cast("int").alias("nn")),
-            F.struct(F.lit(None).cast("string").alias("field"), F.lit(0).alias("nn")),
-        )).alias("e")).where(F.col("e").isNotNull()).select("e.field", "e.nn")
-    counts = (per_key.unionByName(extra).groupBy("field")
+    entries = F.expr(
+        "concat(transform(map_entries(rec), e -> named_struct('field', e.key, 'nn', "
+        "CAST(NOT is_variant_null(e.value) AS INT))), "
+        "array(named_struct('field', 'imdb_id', 'nn', CAST(imdb_id IS NOT NULL AS INT)), "
+        "named_struct('field', CAST(NULL AS STRING), 'nn', 0)), "
+        "CASE WHEN alt_titles IS NOT NULL THEN array(named_struct('field', 'alt_titles', 'nn', 1)) "
+        "ELSE array() END)")
+    counts = (rows.select(F.explode(entries).alias("e")).select("e.field", "e.nn").groupBy("field")
               .agg(F.sum("nn").cast("bigint").alias("non_null"), F.count(F.lit(1)).alias("_rows")))
     everything = Window.partitionBy()
     total = F.max(F.when(F.col("field").isNull(), F.col("_rows"))).over(everything)

@@ -77,22 +77,10 @@ def with_rating_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def joined_sources(spark: SparkSession, tables_dir: str, with_language: bool = False) -> DataFrame:
-    films = IB.clean_infobox_records(spark, tables_dir)
-    if with_language:
-        films = films.join(_language_values(spark, tables_dir), "rec_pos")
+    films = IB.clean_films(FM.read_infobox(spark, tables_dir), with_language_values=with_language)
     return join_films(films, MD.clean_metadata(spark, tables_dir))
 
 
-def _language_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The merged 'Language' of each deduplicated film, keeping string vs list."""
-    merged = IB.fold_and_merge(IB.dedupe_films(FM.read_infobox(spark, tables_dir)))
-    v = V.key_sql("rec", "Language")
-    return merged.select("rec_pos",
-                         V.key_string("rec", "Language").alias("language_text"),
-                         F.expr(f"CASE WHEN startswith(schema_of_variant({v}), 'ARRAY') "
-                                f"THEN try_variant_get({v}, '$', 'array<string>') END").alias("language_list"))
-
-
 # ---------------------------------------------------------------------------
 # Jobs
 
