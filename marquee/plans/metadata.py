@@ -112,16 +112,17 @@ def video_flag_to_boolean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_metadata_casts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report bad and null values of required columns; fail when any is bad.
 
-    The report is computed once (one aggregate row) and checked; on success
-    the same small report is returned.
+    The report is one aggregate row, computed once and checked; on success
+    the same four rows are returned without scanning again.
     """
-    report = cast_report(non_adult(FM.read_metadata(spark, tables_dir))).cache()
-    rows = {r["column_name"]: r for r in report.collect()}
+    report = cast_report(non_adult(FM.read_metadata(spark, tables_dir)))
+    collected = report.collect()
+    rows = {r["column_name"]: r for r in collected}
     bad = {c: r["bad_values"] for c, r in rows.items() if r["bad_values"]}
     if bad or rows["budget"]["null_values"]:
         raise ValueError(f"metadata casts failed: bad values {bad}, "
                          f"null budgets {rows['budget']['null_values']}")
-    return report
+    return spark.createDataFrame(collected, report.schema)
 
 
 def metadata_flag_domain_violations(spark: SparkSession, tables_dir: str) -> DataFrame:

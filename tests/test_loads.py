@@ -120,3 +120,28 @@ def test_failed_load_is_recorded_then_raised(spark, odd):
     assert info.value.audit[0]["status"] == "failed"
     audit = TS.read(spark, s, "load_audit").collect()
     assert audit[0]["table_name"] == "movies" and audit[0]["status"] == "failed" and audit[0]["error_class"]
+
+
+def test_json_array_files_keep_order_across_files(spark):
+    folder = tempfile.mkdtemp(prefix="marquee-arrays-")
+    # Made-up records split over two array files; the second file name sorts later.
+    first = [{"title": "a", "Director": None}, {"title": "b", "x": [1, "y"]}]
+    second = [{"title": "c"}, {}, {"title": "e", "Release date": "May 1990"}]
+    import json as _json
+    import os
+    with open(os.path.join(folder, "part-0.json"), "w") as fh:
+        _json.dump(first, fh)
+    with open(os.path.join(folder, "part-1.json"), "w") as fh:
+        _json.dump(second, fh)
+    back = REC.read_json_array_files(spark, folder).orderBy("rec_pos").collect()
+    assert [r.rec_pos for r in back] == [0, 1, 2, 3, 4]
+    texts = REC.record_texts(spark.createDataFrame(back)).orderBy("rec_pos").collect()
+    assert [_json.loads(r.record) for r in texts] == first + second
+
+
+def test_csv_na_tokens_read_as_null(spark):
+    folder = tempfile.mkdtemp(prefix="marquee-na-") + "/csv"
+    df = spark.createDataFrame([("1", "NA"), ("2", "null"), ("3", "x")], "a string, b string")
+    CSV.write_csv(df, folder, single_file=True)
+    back = CSV.read_csv_text(spark, folder, na_tokens=("NA", "null")).orderBy("a").collect()
+    assert [r.b for r in back] == [None, None, "x"]
