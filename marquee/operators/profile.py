@@ -70,11 +70,6 @@ def repeated_rows(df: DataFrame, cols: Sequence[str], name: str = "copies") -> D
     return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > 1))
 
 
-def comparable(col: Column, is_list: bool) -> Column:
-    """A grouping key for a column: lists compare as whole ordered values."""
-    return F.to_json(col) if is_list else col
-
-
 def constant_columns(df: DataFrame) -> DataFrame:
     """Per column, the number of distinct values (null counts as one) and
     whether it is exactly one.
@@ -97,9 +92,13 @@ def constant_columns(df: DataFrame) -> DataFrame:
         (F.col("distinct_values") == 1).alias("is_constant"))
 
 
-def value_counts(df: DataFrame, col: Column, name: str = "rows") -> DataFrame:
-    """Frequency of each value of ``col`` (null as its own value)."""
-    return df.groupBy(col).agg(F.count(F.lit(1)).alias(name))
+def value_counts(df: DataFrame, cols: Sequence[str | Column], name: str = "rows") -> DataFrame:
+    """Frequency of each combination of ``cols`` (null as a value of its own).
+
+    Lists compare as whole ordered values.  Counting is combined map-side,
+    so a hot value costs one partial row per task.
+    """
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
 
 
 def compare_bins(df: DataFrame, x: Column, y: Column, width: float, fill_null: bool = True) -> DataFrame:

@@ -26,20 +26,6 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return df.withColumn("_first", rank).where(F.col("_first") == 1).drop("_first")
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[str]) -> DataFrame:
-    """Keys plus the ``values`` of the row with the smallest ``order``, in one aggregate.
-
-    Works when every value column is orderable; uses ``min`` over a struct led
-    by the ordering column.
-    """
-    best = F.min(F.struct(F.col(order), *[F.col(v) for v in values])).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, f"_best.{order}", *[f"_best.{v}" for v in values])
-
-
-def count_rows(df: DataFrame) -> Column:
-    return F.count(F.lit(1))
-
-
 def group_count(df: DataFrame, keys: Sequence[str], counted: str, name: str = "count") -> DataFrame:
     """Per non-null key combination, the number of non-null ``counted`` values.
 

@@ -141,7 +141,7 @@ def metadata_flag_value_counts(spark: SparkSession, tables_dir: str) -> DataFram
     pairs = md.select(F.explode(F.array(
         F.struct(F.lit("adult").alias("column_name"), F.col("adult").alias("value")),
         F.struct(F.lit("video").alias("column_name"), F.col("video").alias("value")))).alias("e"))
-    return pairs.groupBy("e.column_name", "e.value").agg(F.count(F.lit(1)).alias("rows"))
+    return PR.value_counts(pairs, ["e.column_name", "e.value"])
 
 
 def metadata_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions import variant as V
 from marquee.operators import merge as MG
 from marquee.operators import profile as PR
 from marquee.operators import tables as TB
@@ -168,8 +167,7 @@ def compare_release_date_sources(spark: SparkSession, tables_dir: str) -> DataFr
 def infobox_language_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency of the infobox language value among joined films; lists count as whole values."""
     j = joined_sources(spark, tables_dir, with_language=True)
-    return (j.groupBy(F.col("language_text").alias("language"), "language_list")
-            .agg(F.count(F.lit(1)).alias("rows")))
+    return PR.value_counts(j, [F.col("language_text").alias("language"), "language_list"])
 
 
 def constant_movie_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
