@@ -75,7 +75,7 @@ def with_rating_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 # Building blocks read from a tables folder
 
 
-def joined_sources(spark: SparkSession, tables_dir: str, with_language: bool = False) -> DataFrame:
+def _joined_sources(spark: SparkSession, tables_dir: str, with_language: bool = False) -> DataFrame:
     films = IB.clean_films(FM.read_infobox(spark, tables_dir), with_language_values=with_language)
     return join_films(films, MD.clean_metadata(spark, tables_dir))
 
@@ -86,12 +86,12 @@ def joined_sources(spark: SparkSession, tables_dir: str, with_language: bool = F
 
 def reconcile_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 31-column movies table from both sources."""
-    return reconcile(joined_sources(spark, tables_dir))
+    return reconcile(_joined_sources(spark, tables_dir))
 
 
 def reconcile_movies_without_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reconciled movies minus bad cross-source matches (recent infobox date, very old metadata date)."""
-    joined = joined_sources(spark, tables_dir)
+    joined = _joined_sources(spark, tables_dir)
     return reconcile(MG.drop_conflicts(joined, conflict(joined)))
 
 
@@ -119,7 +119,7 @@ def unrated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def title_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Joined films whose two titles differ, flagging blank metadata titles."""
-    j = joined_sources(spark, tables_dir)
+    j = _joined_sources(spark, tables_dir)
     return (j.where(MG.differs(F.col("title_wiki"), F.col("title_kaggle")))
             .select("imdb_id", "title_wiki", "title_kaggle",
                     (F.col("title_kaggle").isNull() | (F.col("title_kaggle") == "")).alias("kaggle_blank")))
@@ -127,26 +127,26 @@ def title_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def release_date_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Joined rows whose infobox date is recent while the metadata date is very old."""
-    j = joined_sources(spark, tables_dir)
+    j = _joined_sources(spark, tables_dir)
     return (j.where(F.coalesce(conflict(j), F.lit(False)))
             .select("imdb_id", "title_wiki", "title_kaggle", "release_date_wiki", "release_date_kaggle"))
 
 
 def compare_runtime_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """2-D counts of infobox vs metadata running times in 10-minute bins."""
-    j = joined_sources(spark, tables_dir)
+    j = _joined_sources(spark, tables_dir)
     return PR.compare_bins(j, F.col("running_time"), F.col("runtime"), 10.0)
 
 
 def compare_budget_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """2-D counts of infobox vs metadata budgets in 10-million-dollar bins."""
-    j = joined_sources(spark, tables_dir)
+    j = _joined_sources(spark, tables_dir)
     return PR.compare_bins(j, F.col("budget_wiki"), F.col("budget_kaggle").cast("double"), 1e7)
 
 
 def compare_revenue_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """2-D counts of box office vs revenue, overall and below one billion dollars."""
-    j = joined_sources(spark, tables_dir)
+    j = _joined_sources(spark, tables_dir)
     flags = F.explode(F.array(F.lit(False), F.when(F.col("box_office") < F.lit(1e9), F.lit(True))))
     tagged = j.select("box_office", "revenue", flags.alias("below_billion")).where(F.col("below_billion").isNotNull())
     x = F.coalesce(F.col("box_office"), F.lit(0.0))
@@ -158,7 +158,7 @@ def compare_revenue_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_release_date_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-by-year counts of infobox vs metadata release dates where both are known."""
-    j = joined_sources(spark, tables_dir)
+    j = _joined_sources(spark, tables_dir)
     return (j.where(F.col("release_date_wiki").isNotNull() & F.col("release_date_kaggle").isNotNull())
             .select(F.year("release_date_wiki").alias("year_wiki"), F.year("release_date_kaggle").alias("year_kaggle"))
             .groupBy("year_wiki", "year_kaggle").agg(F.count(F.lit(1)).alias("rows")))
@@ -166,7 +166,7 @@ def compare_release_date_sources(spark: SparkSession, tables_dir: str) -> DataFr
 
 def infobox_language_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency of the infobox language value among joined films; lists count as whole values."""
-    j = joined_sources(spark, tables_dir, with_language=True)
+    j = _joined_sources(spark, tables_dir, with_language=True)
     return PR.value_counts(j, [F.col("language_text").alias("language"), "language_list"])
 
 

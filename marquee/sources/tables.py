@@ -89,8 +89,15 @@ def read(spark: SparkSession, store: TableStore, name: str) -> DataFrame:
     return spark.table(store.qualified(name))
 
 
+def jdbc_ready(df: DataFrame) -> DataFrame:
+    """List, map and struct columns as JSON text, which every database can store."""
+    return df.select(*[F.to_json(F.col(f"`{f.name}`")).alias(f.name)
+                       if f.dataType.typeName() in ("array", "map", "struct") else F.col(f"`{f.name}`")
+                       for f in df.schema.fields])
+
+
 def _jdbc_writer(df: DataFrame, store: TableStore, name: str, batch_rows: int | None = None):
-    w = (df.write.format("jdbc").option("url", store.jdbc_url).option("dbtable", name)
+    w = (jdbc_ready(df).write.format("jdbc").option("url", store.jdbc_url).option("dbtable", name)
          .options(**store.jdbc_properties))
     if batch_rows:
         w = w.option("batchsize", str(min(batch_rows, 10000)))
