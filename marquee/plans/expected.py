@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Expected results of some jobs, stated in SQL (DuckDB dialect).
 
 Each ``<job>.sql`` file sits in this folder beside the job's code, named
 for the job it states, and reads the raw tables as views under their own
@@ -13,6 +13,6 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Job name -> SQL text, for every ``.sql`` file in this folder."""
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
