@@ -176,15 +176,28 @@ def constant_movie_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row count at each stage of the catalogue job."""
+    """Row count at each stage of the catalogue job.
+
+    Each stage is built once and the later stages are derived from it, so
+    the union of counts shares its scans and shuffles where Spark can reuse
+    them.
+    """
+    records = FM.read_infobox(spark, tables_dir)
+    films = IB.clean_films(records)
+    meta = MD.clean_metadata(spark, tables_dir)
+    movies = reconcile(join_films(films, meta))
+    rated = with_rating_counts(movies, FM.read_ratings(spark, tables_dir))
+    unrated = F.lit(True)
+    for c in RT.rating_count_columns():
+        unrated = unrated & (F.col(c) == 0)
     return TB.row_counts({
         "infobox_raw": FM.read_infobox_text(spark, tables_dir),
-        "film_records": IB.filter_film_records(spark, tables_dir),
-        "infobox_deduped": IB.clean_infobox_records(spark, tables_dir),
+        "film_records": IB.film_records(records),
+        "infobox_deduped": films,
         "metadata_raw": FM.read_metadata(spark, tables_dir),
-        "metadata_clean": MD.clean_metadata(spark, tables_dir),
-        "movies": reconcile_movies(spark, tables_dir),
-        "movies_unrated": unrated_movies(spark, tables_dir),
+        "metadata_clean": meta,
+        "movies": movies,
+        "movies_unrated": rated.where(unrated),
         "ratings_raw": FM.read_ratings(spark, tables_dir),
     })
 
