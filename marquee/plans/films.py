@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from marquee.sources.records import read_record_table
+from marquee.sources.records import parse_records
 
 INFOBOX_TABLE = "film_infobox"
 METADATA_TABLE = "film_metadata"
@@ -103,25 +103,30 @@ CONFLICT_RECENT_AFTER = "1996-01-01"
 CONFLICT_OLD_BEFORE = "1965-01-01"
 
 
+INFOBOX_SCHEMA = T.StructType([T.StructField("rec_pos", T.LongType()),
+                               T.StructField("record", T.StringType())])
+METADATA_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in METADATA_COLUMNS])
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_infobox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The infobox records as ``(rec_pos, rec map<string, variant>)``."""
-    return read_record_table(spark, table_path(tables_dir, INFOBOX_TABLE))
+    return parse_records(read_infobox_text(spark, tables_dir))
 
 
 def read_infobox_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The infobox table as stored: ``(rec_pos, record)`` JSON texts."""
-    return spark.read.parquet(table_path(tables_dir, INFOBOX_TABLE))
+    return spark.read.schema(INFOBOX_SCHEMA).parquet(table_path(tables_dir, INFOBOX_TABLE))
 
 
 def read_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The catalogue metadata, every column as text."""
-    return spark.read.parquet(table_path(tables_dir, METADATA_TABLE))
+    return spark.read.schema(METADATA_SCHEMA).parquet(table_path(tables_dir, METADATA_TABLE))
 
 
 def read_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ratings log."""
-    return spark.read.parquet(table_path(tables_dir, RATINGS_TABLE))
+    return spark.read.schema(RATINGS_SCHEMA).parquet(table_path(tables_dir, RATINGS_TABLE))
