@@ -2,10 +2,13 @@
 
 Records and keys form a bipartite graph; each record starts labelled with
 its own id and labels flow record -> key -> record as minimums until nothing
-changes.  Every step is a grouped ``min`` (combined map-side) and an
-equi-join, so a key shared by a third of all records costs one partial row
-per task; adaptive execution splits the hot join partition.  No pairs of
-records are ever formed.  Lineage is cut each round with ``checkpoint()``
+changes.  After each flow a record also takes its label's own label (pointer
+jumping), so long chains of links settle in a logarithmic number of rounds
+instead of one round per link.  Every step is a grouped ``min`` (combined
+map-side) or an equi-join, so a key shared by a third of all records costs
+one partial row per task, and adaptive execution splits a hot join
+partition (such as one large group's label).  No pairs of records are ever
+formed.  Lineage is cut each round with ``checkpoint()``
 into the session's shared checkpoint folder, so a lost executor recomputes at
 most one round.
 """
@@ -32,9 +35,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     for _ in range(max_rounds):
         per_key = (edges.join(labels, node).groupBy(key).agg(F.min("label").alias("klabel")))
         per_node = (edges.join(per_key, key).groupBy(node).agg(F.min("klabel").alias("cand")))
-        updated = (labels.join(per_node, node, "left")
-                   .select(node, F.least("label", F.coalesce("cand", "label")).alias("label"),
-                           (F.coalesce(F.col("cand"), F.col("label")) < F.col("label")).alias("_moved")))
+        flowed = (labels.join(per_node, node, "left")
+                  .select(node, F.col("label").alias("_old"),
+                          F.least("label", F.coalesce("cand", "label")).alias("label")))
+        parents = flowed.select(F.col(node).alias("_parent"), F.col("label").alias("_grand"))
+        jumped = flowed.join(parents, flowed["label"] == parents["_parent"], "left")
+        updated = jumped.select(node, F.least("label", F.coalesce("_grand", "label")).alias("label"),
+                                (F.least("label", F.coalesce("_grand", "label")) < F.col("_old")).alias("_moved"))
         updated = updated.checkpoint()
         moved = updated.where("_moved").limit(1).count()
         labels = updated.drop("_moved")

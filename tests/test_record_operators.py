@@ -99,3 +99,16 @@ def test_filter_flag_keeps_exact_text_only(spark):
     df = spark.createDataFrame([("False", 1), ("True", 2), ("false", 3), (" - junk", 4), (None, 5)], "adult string, n int")
     out = TB.filter_flag(df, "adult", "False")
     assert out.columns == ["n"] and [r.n for r in out.collect()] == [1]
+
+
+def test_linkage_follows_long_chains(spark):
+    from marquee.operators.linkage import connected_components
+    n = 300
+    # Made-up chain: record i shares key i with record i + 1; a separate pair and a loner.
+    edges = [(i, f"k{i}") for i in range(n)] + [(i + 1, f"k{i}") for i in range(n - 1)]
+    edges += [(1000, "x"), (1001, "x")]
+    nodes = spark.createDataFrame([(i,) for i in list(range(n)) + [1000, 1001, 2000]], "node long")
+    out = connected_components(nodes, spark.createDataFrame(edges, "node long, key string"))
+    got = {r.node: r.component for r in out.collect()}
+    assert all(got[i] == 0 for i in range(n))
+    assert got[1000] == got[1001] == 1000 and got[2000] == 2000
