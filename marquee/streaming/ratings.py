@@ -73,10 +73,18 @@ def windowed_counts_stream(ratings: DataFrame, window: str = "1 day", delay: str
                     "movieId", "rating", "ratings"))
 
 
-def publish_complete(agg: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Run a stateful aggregate, replacing ``table`` with the full result per batch."""
-    return (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-            .foreachBatch(replace_table_each_batch(table)).trigger(availableNow=True).start())
+def publish_complete(agg: DataFrame, table: str, checkpoint: str,
+                     processing_time: str | None = None) -> StreamingQuery:
+    """Run a stateful aggregate, replacing ``table`` with the full result per batch.
+
+    Without ``processing_time`` the query processes what is available and
+    stops; with it (for example ``"1 minute"``) it keeps running.
+    """
+    writer = (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+              .foreachBatch(replace_table_each_batch(table)))
+    writer = (writer.trigger(processingTime=processing_time) if processing_time
+              else writer.trigger(availableNow=True))
+    return writer.start()
 
 
 def _ratings(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
