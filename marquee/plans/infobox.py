@@ -120,7 +120,8 @@ def fold_alt_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's alternate titles as one map, plus the count of its other keys."""
     folded = R.fold_keys(FM.read_infobox(spark, tables_dir), FM.ALT_TITLE_KEYS, "alt_titles")
     return folded.select("rec_pos", "alt_titles",
-                         F.coalesce(F.size("rec"), F.lit(0)).cast("int").alias("other_keys"))
+                         F.when(F.col("rec").isNull(), F.lit(0)).otherwise(F.size("rec")).cast("int")
+                         .alias("other_keys"))
 
 
 def merge_synonym_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -145,3 +145,22 @@ def test_csv_na_tokens_read_as_null(spark):
     CSV.write_csv(df, folder, single_file=True)
     back = CSV.read_csv_text(spark, folder, na_tokens=("NA", "null")).orderBy("a").collect()
     assert [r.b for r in back] == [None, None, "x"]
+
+
+def test_jdbc_rows_carry_lists_as_json_text(spark):
+    df = spark.createDataFrame([("tt1", ["a", "b"], 1.5), ("tt2", None, None)],
+                               "imdb_id string, director array<string>, budget double")
+    out = TS.jdbc_ready(df)
+    assert out.dtypes == [("imdb_id", "string"), ("director", "string"), ("budget", "double")]
+    assert [r.director for r in out.orderBy("imdb_id").collect()] == ['["a","b"]', None]
+
+
+def test_unparseable_record_has_no_keys(spark):
+    from marquee.plans import infobox as IB
+    from marquee.sources.records import parse_records
+    # Made-up raw texts: one broken JSON object, one empty object.
+    raw = spark.createDataFrame([(0, "{not json"), (1, "{}")], "rec_pos bigint, record string")
+    recs = parse_records(raw)
+    assert IB.film_records(recs).count() == 0
+    folded = __import__("marquee.operators.records", fromlist=["x"]).fold_keys(recs, ["French"], "alt")
+    assert [r.alt for r in folded.collect()] == [None, None]
