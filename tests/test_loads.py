@@ -63,12 +63,14 @@ def test_append_keeps_existing_rows(spark, sf001):
 
 
 def test_batches_are_bounded_in_written_files(spark, sf001):
-    s = store(spark)
-    ratings = FM.read_ratings(spark, sf001)
-    TS.append(ratings, s, "ratings", batch_rows=20_000)
     from pyspark.sql import functions as F
+    s = store(spark)
+    ratings = FM.read_ratings(spark, sf001).coalesce(1)
+    TS.append(ratings, s, "ratings", batch_rows=20_000)      # creates the table
+    TS.append(ratings, s, "ratings", batch_rows=20_000)      # appends to it
     per_file = TS.read(spark, s, "ratings").groupBy(F.input_file_name()).count().collect()
     assert max(r["count"] for r in per_file) <= 20_000
+    assert sum(r["count"] for r in per_file) == 2 * ratings.count()
 
 
 def test_csv_round_trip_keeps_quotes_commas_and_line_breaks(spark, sf001):
