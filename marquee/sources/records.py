@@ -78,7 +78,9 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
 
     The files stay splittable.  Inside one split, ``monotonically_increasing_id``
     rises with line order, so (file, split start, id) orders every line as
-    written; positions are then numbered per split and offset per split.
+    written.  One aggregate gives each split its first id and line count;
+    running sums of the counts give each split's offset.  The per-split table
+    grows with the number of splits, not lines, so it is broadcast.
     """
     lines = (spark.read.text(path)
              .where(F.trim("value") != "")
@@ -86,11 +88,15 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
                      F.col("_metadata.file_block_start").alias("_block"),
                      F.monotonically_increasing_id().alias("_mid"),
                      F.col("value")))
-    starts = lines.groupBy("_file", "_block").agg(F.min("_mid").alias("_first"))
-    ranked = (lines.join(F.broadcast(starts), ["_file", "_block"])
-              .select("_file", "_block", (F.col("_mid") - F.col("_first")).alias("_pos"),
-                      F.from_json("value", RECORD_MAP).alias("rec")))
-    return _with_global_positions(ranked, ["_file", "_block"])
+    unit = ["_file", "_block"]
+    splits = lines.groupBy(*unit).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    offsets = splits.select(
+        *unit, "_first",
+        F.coalesce(F.sum("_n").over(Window.orderBy(*unit).rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"))
+    return (lines.join(F.broadcast(offsets), unit)
+            .select((F.col("_offset") + F.col("_mid") - F.col("_first")).alias("rec_pos"),
+                    settle(F.from_json("value", RECORD_MAP)).alias("rec")))
 
 
 def record_texts(records: DataFrame) -> DataFrame:
