@@ -218,3 +218,32 @@ def rating_summary(rated: DataFrame) -> DataFrame:
 def movie_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reconciled film with its counted ratings and mean rating."""
     return rating_summary(movies_with_rating_counts(spark, tables_dir))
+
+
+# Competing numeric fields: (output name, metadata column, infobox column).
+FILLED_FIELDS = (("runtime", "runtime", "running_time"),
+                 ("budget", "budget_kaggle", "budget_wiki"),
+                 ("revenue", "revenue", "box_office"))
+
+
+def fill_sources(joined: DataFrame) -> DataFrame:
+    """Per competing field, how many joined rows took each source.
+
+    ``source`` is 'metadata' (a non-zero metadata value), 'infobox' (metadata
+    0 and an infobox value), or 'none' (metadata null, or 0 with no infobox
+    value), following the reconciliation rule.
+    """
+    def source(primary: str, fallback: str):
+        p, f = F.col(primary).cast("double"), F.col(fallback)
+        return (F.when(p.isNull(), F.lit("none"))
+                .when(p == 0, F.when(f.isNull(), F.lit("none")).otherwise(F.lit("infobox")))
+                .otherwise(F.lit("metadata")))
+    tagged = joined.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("field"), source(primary, fallback).alias("source"))
+        for name, primary, fallback in FILLED_FIELDS])).alias("e"))
+    return PR.value_counts(tagged, ["e.field", "e.source"])
+
+
+def reconcile_fill_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often runtime, budget and revenue come from each source in the movies table."""
+    return fill_sources(_joined_sources(spark, tables_dir))

@@ -67,3 +67,19 @@ def test_quantiles_within_rank_error(spark, odd):
         lo = sum(1 for v in vals if v < r.value)
         hi = sum(1 for v in vals if v <= r.value)
         assert lo <= (r.p + 0.01) * n and hi >= (r.p - 0.01) * n
+
+
+def test_reconcile_fill_sources(spark, sf001):
+    films, meta = plain.clean_films(sf001), plain.clean_metadata(sf001)
+    want = {}
+    for f in films:
+        for m in meta:
+            if f["imdb_id"] != m["imdb_id"]:
+                continue
+            for field, p, w in (("runtime", m["runtime"], f["running_time"]),
+                                ("budget", m["budget"], f["budget"]),
+                                ("revenue", m["revenue"], f["box_office"])):
+                src = "none" if p is None else ("metadata" if p != 0 else ("none" if w is None else "infobox"))
+                want[(field, src)] = want.get((field, src), 0) + 1
+    got = {(r.field, r.source): r.rows for r in MV.reconcile_fill_sources(spark, sf001).collect()}
+    assert got == want
