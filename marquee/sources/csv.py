@@ -29,8 +29,13 @@ def read_csv_text(spark: SparkSession, path: str, na_tokens: Sequence[str] = ())
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Headed CSV read with a fixed schema; an empty field reads as null."""
-    return (spark.read.schema(schema).option("header", True).option("enforceSchema", True)
+    """Headed CSV read with a fixed schema; an empty field reads as null.
+
+    Header names are checked against the schema (a file with reordered or
+    renamed columns fails instead of loading values into the wrong columns);
+    no pass over the data infers anything.
+    """
+    return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
             .option("mode", "PERMISSIVE").csv(path))
 
 

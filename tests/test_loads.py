@@ -166,3 +166,15 @@ def test_unparseable_record_has_no_keys(spark):
     assert IB.film_records(recs).count() == 0
     folded = __import__("marquee.operators.records", fromlist=["x"]).fold_keys(recs, ["French"], "alt")
     assert [r.alt for r in folded.collect()] == [None, None]
+
+
+def test_typed_csv_checks_header_names(spark):
+    folder = tempfile.mkdtemp(prefix="marquee-hdr-")
+    good, swapped = f"{folder}/good", f"{folder}/swapped"
+    rows = spark.createDataFrame([(1, 2, 3.5, 10), (None, 2, None, 11)], FM.RATINGS_SCHEMA)
+    CSV.write_csv(rows, good, single_file=True)
+    CSV.write_csv(rows.select("movieId", "userId", "rating", "timestamp"), swapped, single_file=True)
+    back = CSV.read_csv_typed(spark, good, FM.RATINGS_SCHEMA).orderBy("timestamp").collect()
+    assert [tuple(r) for r in back] == [(1, 2, 3.5, 10), (None, 2, None, 11)]
+    with pytest.raises(Exception):
+        CSV.read_csv_typed(spark, swapped, FM.RATINGS_SCHEMA).collect()
