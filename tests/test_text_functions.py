@@ -10,6 +10,7 @@ from marquee.functions import text as TX
 
 NBSP = " "
 
+# Made-up money texts and the dollar value each should give.
 MONEY = [
     ("$21.5 million", 21_500_000.0), ("$1.5 billion", 1_500_000_000.0), ("$2 Millon", 2_000_000.0),
     ("US$ 3 million", 3_000_000.0), (f"$3{NBSP}million", 3_000_000.0), ("$1,234,567", 1_234_567.0),
@@ -32,6 +33,7 @@ def test_budget_strips_citations_but_box_office_does_not(spark):
     assert row[0] == 6_000_000.0 and row[1] is None
 
 
+# Made-up release-date texts and the date each should give.
 DATES = [
     ("July 11, 1990", dt.date(1990, 7, 11)), ("1990-07-11", dt.date(1990, 7, 11)),
     ("1990/07/11", dt.date(1990, 7, 11)), ("July 11, 1990 ( 1990-07-11 )", dt.date(1990, 7, 11)),
@@ -48,6 +50,7 @@ def test_release_date_value(spark, raw, want):
     assert got == want
 
 
+# Made-up running-time texts and the minutes each should give.
 DURATIONS = [("102 minutes", 102.0), ("1 hour 42 minutes", 102.0), ("1h 5m", 65.0), ("2 hours", 120.0),
              ("95–100 minutes", 100.0), ("1 hour, 30 minutes", 60.0), ("1.5 hours", 300.0),
              ("90 Minutes", 0.0), ("unknown", 0.0), (None, None)]
