@@ -83,9 +83,14 @@ def orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_film.join(ids, "movieId", "left_anti")
 
 
-def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate quantiles of rating values and rating times (rank error well under 1%)."""
-    return SK.approx_quantiles(FM.read_ratings(spark, tables_dir), ["rating", "timestamp"], QUANTILE_LEVELS)
+def approx_rating_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 1000) -> DataFrame:
+    """Approximate quantiles of rating values and rating times.
+
+    The rank error is at most ``1 / accuracy`` of the row count (0.1% by
+    default, ten times inside a 1% bound); a smaller sketch merges faster.
+    """
+    return SK.approx_quantiles(FM.read_ratings(spark, tables_dir), ["rating", "timestamp"], QUANTILE_LEVELS,
+                               accuracy)
 
 
 def approx_distinct_raters_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
