@@ -109,12 +109,20 @@ def unmatched_infobox_films(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unrated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reconciled films without a single counted rating."""
-    rated = movies_with_rating_counts(spark, tables_dir)
-    none = F.lit(True)
-    for c in RT.rating_count_columns():
-        none = none & (F.col(c) == 0)
-    return rated.where(none).select("imdb_id", "kaggle_id", "title")
+    """Reconciled films without a single counted rating.
+
+    A film is rated when some rating row names it, a user and one of the
+    half-star values (exactly the rows the count columns count).  The rated
+    film ids are a distinct aggregate combined map-side; the movies then
+    anti-join them, so no count columns are built.
+    """
+    r = FM.read_ratings(spark, tables_dir)
+    rated = (r.where(F.col("movieId").isNotNull() & F.col("userId").isNotNull()
+                     & F.col("rating").isin([float(v) for v in FM.RATING_VALUES]))
+             .select(F.col("movieId").alias("_rated")).distinct())
+    movies = reconcile_movies(spark, tables_dir)
+    return (movies.join(rated, movies["kaggle_id"] == rated["_rated"], "left_anti")
+            .select("imdb_id", "kaggle_id", "title"))
 
 
 def title_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
