@@ -1,7 +1,7 @@
 """Expected results of some jobs, stated in SQL (DuckDB dialect).
 
-Each ``<job>.sql`` file sits in this folder beside the job's code, named
-for the job it states, and reads the raw tables as views under their own
+Each ``<job>.sql`` file sits beside the job's code (here, or beside the
+streaming jobs), named for the job it states, and reads the raw tables as views under their own
 names.  The tests run it in DuckDB
 and compare with the Spark job.
 """
@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_HERE = Path(__file__).parent
+_PACKAGE = Path(__file__).parent.parent
+_FOLDERS = ("plans", "streaming")
 
 
 def expected_sql() -> dict[str, str]:
-    """Job name -> SQL text, for every ``.sql`` file in this folder."""
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    """Job name -> SQL text, for every ``.sql`` file beside the batch and streaming jobs."""
+    return {p.stem: p.read_text() for folder in _FOLDERS for p in sorted((_PACKAGE / folder).glob("*.sql"))}
