@@ -32,10 +32,11 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
-from marquee.llm.lookup import broadcast_if_small
+from marquee.llm.lookup import broadcast_if_small, settle
 from marquee.llm.words import NOT_SPACE, mix, shingle_sets, text_slices, word_hashes
 from marquee.operators.linkage import link_components
 from marquee.session import ensure_checkpoint_dir
@@ -48,10 +49,10 @@ PARITY_BITS = 1024
 #: Shingles whose repetitions are counted together within a task.
 _COUNTED_AT_ONCE = 4_000_000
 
-# Size bands: each starts at 5/4 of the one before.
+# Size bands: each starts at 3/2 of the one before, so a set's partners lie in its own and one neighbouring band.
 _BANDS = [1]
 while _BANDS[-1] < 1 << 40:
-    _BANDS.append(max(_BANDS[-1] + 1, _BANDS[-1] * 5 // 4))
+    _BANDS.append(max(_BANDS[-1] + 1, _BANDS[-1] * 3 // 2))
 _BANDS = np.array(_BANDS)
 
 
@@ -119,7 +120,8 @@ def block_keys(sizes: np.ndarray, full_sizes: np.ndarray, shingles: np.ndarray,
             block = np.concatenate([block, np.array([b for _, b in more], np.uint64)])
             values = np.concatenate([values, np.zeros(len(more), np.uint64)])
     place = mix(block + (band[rows].astype(np.uint64) << np.uint64(33)) + (np.uint64(salt) << np.uint64(32)))
-    return mix(values + place), rows, short
+    # 48 bits keep the keys small; the few that meet by chance are rejected later.
+    return mix(values + place) >> np.uint64(16), rows, short
 
 
 def _pick(sizes: np.ndarray, shingles: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,72 +173,84 @@ def _whole_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["_id", "members"])
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, sketches: DataFrame, id_type: str) -> DataFrame:
-    """Of distinct pairs ``(a, b)`` those whose sets are similar enough."""
+@F.arrow_udf(IntegerType())
+def _parity_distance(left: pa.Array, right: pa.Array) -> pa.Array:
+    bits = [np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), -1) for x in (left, right)]
+    return pa.array(np.bitwise_count(bits[0] ^ bits[1]).sum(1, dtype=np.int32))
+
+
+def _possible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Distinct pairs ``(a, b)`` whose sizes and parity bits allow a link."""
     a, b = (sketches.select(F.col("_id").alias(s), F.col("size").alias(f"{s}_size"), F.col("parity").alias(f"{s}_parity"))
             for s in "ab")
+    return (pairs.join(a, "a").join(b, "b").where("5 * least(a_size, b_size) >= 4 * greatest(a_size, b_size)")
+            .where(_parity_distance("a_parity", "b_parity") * 9 <= F.col("a_size") + F.col("b_size")).select("a", "b"))
 
-    @F.arrow_udf("int")
-    def distance(left: pa.Array, right: pa.Array) -> pa.Array:
-        bits = [np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), -1) for x in (left, right)]
-        return pa.array(np.bitwise_count(bits[0] ^ bits[1]).sum(1, dtype=np.int32))
 
-    sizes = F.col("a_size") + F.col("b_size")
-    near = (pairs.join(a, "a").join(b, "b").where("5 * least(a_size, b_size) >= 4 * greatest(a_size, b_size)")
-            .where(distance("a_parity", "b_parity") * 9 <= sizes).select("a", "b").checkpoint())
-    needed = near.select(F.explode(F.array("a", "b")).alias("_id")).distinct().checkpoint()
+def _verified(pairs: DataFrame, texts: DataFrame, id_type: str) -> DataFrame:
+    """Of settled pairs ``(a, b)`` those whose whole sets are similar enough."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct().checkpoint()
     sets = (texts.join(broadcast_if_small(needed), "_id", "left_semi")
             .mapInArrow(_whole_sets, f"_id {id_type}, members array<bigint>"))
-    both = (near.join(sets.select(F.col("_id").alias("a"), F.col("members").alias("a_set")), "a")
+    both = (pairs.join(sets.select(F.col("_id").alias("a"), F.col("members").alias("a_set")), "a")
             .join(sets.select(F.col("_id").alias("b"), F.col("members").alias("b_set")), "b"))
     shared = F.size(F.array_intersect("a_set", "b_set"))
     return (both.where(100 * shared >= 80 * (F.size("a_set") + F.size("b_set") - shared))
             .select("a", "b").distinct().checkpoint())
 
 
+def _frequent_shingles(described: DataFrame, texts: int) -> np.ndarray:
+    """Shingles in more than ``FREQUENT_SHARE`` of the texts, sorted.
+
+    There are at most 1 / FREQUENT_SHARE times the mean set size of them,
+    however many texts there are.
+    """
+    counts = described.where("shingle is not null").groupBy("shingle").agg(F.sum("texts").alias("texts"))
+    found = counts.where(F.col("texts") >= max(FREQUENT_LEAST, int(texts * FREQUENT_SHARE))).select("shingle").toArrow()
+    return np.sort(found["shingle"].to_numpy().astype(np.int64).view(np.uint64))
+
+
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, n_shingles, component_id)`` per row: set size and the smallest id reachable over links."""
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     id_type = texts.schema["_id"].dataType.simpleString()
-    described = texts.mapInArrow(_describe, f"_id {id_type}, size bigint, print binary, parity binary, "
-                                            "shingle bigint, texts bigint").checkpoint()
+    described = settle(texts.mapInArrow(_describe, f"_id {id_type}, size bigint, print binary, parity binary, "
+                                                   "shingle bigint, texts bigint"), "near-copies-sketches")
     rows = described.where("size is not null")
-    # At most the mean set size times 1 / FREQUENT_SHARE shingles can be that frequent, however many texts there are.
-    least = max(FREQUENT_LEAST, int(rows.count() * FREQUENT_SHARE))
-    frequent = (described.where("shingle is not null").groupBy("shingle").agg(F.sum("texts").alias("texts"))
-                .where(F.col("texts") >= least).select("shingle").toArrow()["shingle"].to_numpy())
-    frequent = spark.sparkContext.broadcast(np.sort(frequent.astype(np.int64).view(np.uint64)))
+    frequent = spark.sparkContext.broadcast(_frequent_shingles(described, rows.count()))
 
     filled = rows.where("size > 0 and _id is not null")
     classes = filled.groupBy("size", "print").agg(F.min("_id").alias("_first"))
-    merged = (filled.join(classes, ["size", "print"]).where(F.col("_id") != F.col("_first"))
+    merged = (filled.select("_id", "size", "print").join(classes, ["size", "print"]).where(F.col("_id") != F.col("_first"))
               .select("_id", "_first").distinct().checkpoint())
     single = texts.where("_id is not null").join(broadcast_if_small(merged.select("_id")), "_id", "left_anti")
 
-    keys = single.mapInArrow(_sketcher(frequent), f"_id {id_type}, key bigint")
-    keys.createOrReplaceTempView("_parity_keys")
-    shared = spark.sql("""select key, _id, first from (
-        select key, _id, min(_id) over (partition by key) as first, max(_id) over (partition by key) as last
-        from _parity_keys) where first < last""").checkpoint()
-    spark.catalog.dropTempView("_parity_keys")
-
-    stars = shared.where("first < _id").select(F.col("first").alias("a"), F.col("_id").alias("b")).distinct().checkpoint()
-    links = _verify(stars, texts, filled, id_type)
+    key = Window.partitionBy("key")
+    shared = (single.mapInArrow(_sketcher(frequent), f"_id {id_type}, key bigint")
+              .select("key", "_id", F.min("_id").over(key).alias("first"), F.max("_id").over(key).alias("last"))
+              .where("first < last").drop("last"))
+    shared = settle(shared, "near-copies-keys")
+
+    # Every set is first compared with the smallest id that it may be linked to.
+    stars = shared.where("first < _id").select(F.col("first").alias("a"), F.col("_id").alias("b")).distinct()
+    stars = _possible(stars, filled).groupBy("b").agg(F.min("a").alias("a")).select("a", "b").checkpoint()
+    links = _verified(stars, texts, id_type)
+    # Keys that still hold different groups have all pairs across these compared.
     groups = link_components(links, "a", "b").withColumnRenamed("node", "_id")
-    # Sets of different groups under one key are compared as well, but for the pairs that were.
-    placed = shared.select("key", "_id").join(groups, "_id", "left").withColumn("component", F.coalesce("component", "_id"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = placed.join(mixed.select("key"), "key").checkpoint()
-    left = placed.select("key", F.col("_id").alias("a"), F.col("component").alias("a_group"))
-    right = placed.select("key", F.col("_id").alias("b"), F.col("component").alias("b_group"))
-    others = (left.join(right, "key").where("a < b and a_group != b_group").select("a", "b").distinct()
-              .join(stars, ["a", "b"], "left_anti"))
-    links = links.unionByName(_verify(others, texts, filled, id_type))
+    placed = (shared.select("key", "_id").join(broadcast_if_small(groups), "_id", "left")
+              .withColumn("component", F.coalesce("component", "_id")))
+    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    placed = placed.join(broadcast_if_small(split.where("low < high").select("key").checkpoint()), "key").checkpoint()
+    left, right = (placed.select("key", F.col("_id").alias(s), F.col("component").alias(f"{s}_group")) for s in "ab")
+    others = left.join(right, "key").where("a < b and a_group != b_group").select("a", "b").distinct()
+    others = _possible(others, filled).join(stars, ["a", "b"], "left_anti").checkpoint()
+    links = links.unionByName(_verified(others, texts, id_type))
 
     groups = link_components(links, "a", "b").select(F.col("node").alias("_first"), "component")
-    return (rows.join(merged, "_id", "left").withColumn("_first", F.coalesce("_first", "_id")).join(groups, "_first", "left")
+    return (rows.select("_id", "size").join(merged, "_id", "left").withColumn("_first", F.coalesce("_first", "_id"))
+            .join(groups, "_first", "left")
             .select(F.col("_id").alias(id_col), F.col("size").alias("n_shingles"),
                     F.coalesce("component", "_first").alias("component_id")))
 
