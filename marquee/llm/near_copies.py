@@ -6,15 +6,17 @@ this similar differ in at most ``D = (a + b) / 9`` shingles for sizes a and b.
 
 *Sketches.*  A set is dealt into blocks by its shingles' hashes, and every
 block is the XOR of its hashes.  A shingle that only one of two sets has
-changes one block, so linked sets differ in at most D blocks.  With more than
-D blocks in a size band, linked sets agree on some block, and joining on
-(band, block, value) finds them all.  A second sketch of single bits bounds the
-difference from below by its Hamming distance and rejects most other pairs.
+changes one block, so linked sets differ in at most D blocks, which is at most
+a quarter of either size.  A set with more filled blocks than that agrees with
+every linked set on one of them, and joining on (size band, block, value)
+finds them all.  A second sketch of single bits bounds the difference from
+below by its Hamming distance and rejects most other pairs.
 
 *Frequent shingles* (in over a thousandth of the texts) would fill blocks with
-the same values in unrelated texts.  Sketches leave them out; only texts that
-keep too few shingles that way are also sketched with all of them.  A few spare
-blocks per band pay for blocks that are left empty, so no linked pair is lost.
+the same values in unrelated texts.  Sketches leave them out.  Sets that fill
+too few blocks that way are also sketched with all their shingles, and if even
+these fall into too few blocks, with every shingle as its own block.  A linked
+pair is found on the first level where either set has enough.
 
 *Groups.*  Equal sets are merged first.  All sets with a common block value are
 compared with the smallest id among them, not with each other.  Only where a
@@ -44,11 +46,12 @@ from marquee.session import ensure_checkpoint_dir
 WIDTH = 5
 #: Texts that must share a shingle before it counts as frequent, as a share of all and at least.
 FREQUENT_SHARE, FREQUENT_LEAST = 0.001, 50
-#: Bits of the sketch that rejects pairs before they are verified.
-PARITY_BITS = 1024
 #: Shingles whose repetitions are counted together within a task.
 _COUNTED_AT_ONCE = 4_000_000
 
+#: Bits of the short sketch that is compared while pairs are joined.
+SHORT_BITS = 512
+
 # Size bands: each starts at 3/2 of the one before, so a set's partners lie in its own and one neighbouring band.
 _BANDS = [1]
 while _BANDS[-1] < 1 << 40:
@@ -63,9 +66,28 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndar
         yield piece.column("_id"), np.array([len(s) for s in sets], np.int64), np.concatenate(sets)
 
 
+def parity_bits(shingles: np.ndarray, length: int = 0) -> bytes:
+    """One bit per hash value modulo the sketch's length, flipped by every shingle.
+
+    The length defaults to a power of two of at least two bits per shingle, so
+    unrelated sets of any size differ clearly.
+    """
+    length = length or max(64, 1 << max(2 * len(shingles) - 1, 0).bit_length())
+    flips = np.bincount((shingles & np.uint64(length - 1)).astype(np.int64), minlength=length)
+    return np.packbits((flips & 1).astype(bool), bitorder="little").tobytes()
+
+
+def parity_distance(left: bytes, right: bytes) -> int:
+    """Hamming distance, after folding the longer sketch to the shorter one's length."""
+    short, long = sorted((np.frombuffer(left, np.uint8), np.frombuffer(right, np.uint8)), key=len)
+    while len(long) > len(short):
+        long = long[:len(long) // 2] ^ long[len(long) // 2:]
+    return int(np.bitwise_count(short ^ long).sum())
+
+
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per text with its set's size, fingerprint and parity bits; and rows of often repeated shingles."""
-    names = ["_id", "size", "print", "parity", "shingle", "texts"]
+    names = ["_id", "size", "print", "parity", "bits", "shingle", "texts"]
     waiting, held = [], 0
 
     def repeated() -> pa.RecordBatch:
@@ -73,19 +95,20 @@ def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, counts = values[counts > 2], counts[counts > 2]
         empty = pa.nulls(len(values))
         return pa.RecordBatch.from_arrays([empty.cast(ids.type), empty.cast(pa.int64()), empty.cast(pa.binary()),
-                                           empty.cast(pa.binary()), pa.array(values.view(np.int64)), pa.array(counts)], names)
+                                           empty.cast(pa.binary()), empty.cast(pa.list_(pa.int64())),
+                                           pa.array(values.view(np.int64)), pa.array(counts)], names)
 
     for ids, sizes, shingles in _sets(batches):
-        row = np.repeat(np.arange(len(sizes)), sizes)
-        flips = np.bincount(row * PARITY_BITS + (shingles % np.uint64(PARITY_BITS)).astype(np.int64),
-                            minlength=len(sizes) * PARITY_BITS)
-        parity = np.packbits((flips & 1).astype(bool).reshape(len(sizes), PARITY_BITS), axis=1)
         ends = np.cumsum(sizes)
+        parity = [parity_bits(shingles[end - size:end]) for size, end in zip(sizes, ends, strict=True)]
+        bits = np.frombuffer(b"".join(parity_bits(shingles[end - size:end], SHORT_BITS)
+                                      for size, end in zip(sizes, ends, strict=True)), np.int64)
+        bits = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * (SHORT_BITS // 64), pa.int32()), pa.array(bits))
         sums = [np.concatenate([[np.uint64(0)], np.cumsum(v)]) for v in (shingles, mix(shingles))]
         prints = np.stack([s[ends] - s[ends - sizes] for s in sums], 1)
         empty = pa.nulls(len(sizes), pa.int64())
         yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), pa.array([p.tobytes() for p in prints], pa.binary()),
-                                          pa.array([p.tobytes() for p in parity], pa.binary()), empty, empty], names)
+                                          pa.array(parity, pa.binary()), bits, empty, empty], names)
         waiting.append(shingles)
         held += len(shingles)
         if held > _COUNTED_AT_ONCE:
@@ -95,73 +118,54 @@ def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield repeated()
 
 
-def block_keys(sizes: np.ndarray, full_sizes: np.ndarray, shingles: np.ndarray, band: np.ndarray,
-               salt: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of all blocks that need one, with each key's row; and which rows have more empty blocks than are spare.
+def block_keys(sizes: np.ndarray, shingles: np.ndarray, band: np.ndarray,
+               level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all filled blocks with each key's row, and the number of filled blocks per row.
 
-    ``sizes`` counts the given (sorted) shingles per row, ``full_sizes`` those of the whole sets.
+    ``sizes`` counts the (sorted) shingles of each row.  On the last level every
+    shingle is a block of its own.
     """
-    differ = 2 * (_BANDS[band + 1] - 1) // 9
-    spare = 2 + differ // 20
-    blocks = np.minimum(differ + 1 + spare, np.int64(1) << 31)
+    largest = _BANDS[band + 1] - 1
+    blocks = np.minimum(13 * largest // 50 + np.sqrt(largest).astype(np.int64) // 2 + 2, np.int64(1) << 31)
     row = np.repeat(np.arange(len(sizes)), sizes)
     block = ((shingles >> np.uint64(32)) * blocks.astype(np.uint64)[row]) >> np.uint64(32)
     first = np.ones(len(shingles), bool)
-    first[1:] = (block[1:] != block[:-1]) | (row[1:] != row[:-1])
+    if level < 2:
+        first[1:] = (block[1:] != block[:-1]) | (row[1:] != row[:-1])
     first = np.flatnonzero(first)
     values = np.bitwise_xor.reduceat(shingles, first) if len(first) else shingles
     rows, block = row[first], block[first]
-    short = blocks - np.bincount(rows, minlength=len(sizes)) > spare
-    if salt:  # all shingles: empty blocks beyond the spare ones count as well
-        more = [(r, b) for r in np.flatnonzero(short)
-                for b in np.setdiff1d(np.arange(blocks[r], dtype=np.uint64), block[rows == r])[spare[r]:]]
-        if more:
-            rows = np.concatenate([rows, np.array([r for r, _ in more])])
-            block = np.concatenate([block, np.array([b for _, b in more], np.uint64)])
-            values = np.concatenate([values, np.zeros(len(more), np.uint64)])
-    place = mix(block + (band[rows].astype(np.uint64) << np.uint64(33)) + (np.uint64(salt) << np.uint64(32)))
+    place = mix(block + (band[rows].astype(np.uint64) << np.uint64(34)) + (np.uint64(level) << np.uint64(32)))
     # 48 bits keep the keys small; the few that meet by chance are rejected later.
-    return mix(values + place) >> np.uint64(16), rows, short
-
-
-def _pick(sizes: np.ndarray, shingles: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sizes and shingles of some rows (a mask)."""
-    return sizes[rows], shingles[np.repeat(rows, sizes)]
+    return mix(values + place) >> np.uint64(16), rows, np.bincount(rows, minlength=len(sizes))
 
 
 def _sketcher(frequent) -> Callable:
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = frequent.value
-        for ids, sizes, shingles in _sets(batches):
-            filled = sizes > 0
-            ids, full, shingles = ids.filter(pa.array(filled)), sizes[filled], shingles
+        for ids, full, shingles in _sets(batches):
             rare = np.ones(len(shingles), bool)
             if len(common):
                 rare = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] != shingles
-            row = np.repeat(np.arange(len(full)), full)
-            left, rest = np.bincount(row[rare], minlength=len(full)), shingles[rare]
+            of = np.repeat(np.arange(len(full)), full)
             own = np.searchsorted(_BANDS, full, "right") - 1
             above = np.searchsorted(_BANDS, full * 5 // 4, "right") - 1
-            for band, chosen in ((own, np.ones(len(full), bool)), (above, above > own)):
-                at = np.flatnonzero(chosen)
-                if not len(at):
-                    continue
-                keys, rows, short = block_keys(*_with(full, left, rest, chosen), band[at], 0)
-                yield _key_rows(ids, at[rows], keys)
-                poor = np.zeros(len(full), bool)
-                poor[at[short]] = True
-                if poor.any():
-                    sizes_, all_ = _pick(full, shingles, poor)
-                    keys, rows, _ = block_keys(sizes_, sizes_, all_, band[poor], 1)
-                    yield _key_rows(ids, np.flatnonzero(poor)[rows], keys)
+            for band, chosen in ((own, full > 0), (above, above > own)):
+                for level in range(3):
+                    if not chosen.any():
+                        break
+                    taken = chosen[of] & (rare if level == 0 else True)
+                    at = np.flatnonzero(chosen)
+                    keys, rows, filled = block_keys(np.bincount(of[taken], minlength=len(full))[at], shingles[taken],
+                                                    band[at], level)
+                    yield _key_rows(ids, at[rows], keys)
+                    # A linked set differs in a quarter of this one's size at most, so more filled blocks than
+                    # that leave one that agrees; other sets are sketched on the next level as well.
+                    chosen = np.zeros(len(full), bool)
+                    chosen[at[filled <= full[at] // 4]] = True
     return sketch
 
 
-def _with(full: np.ndarray, left: np.ndarray, rest: np.ndarray, chosen: np.ndarray) -> tuple:
-    sizes, shingles = _pick(left, rest, chosen)
-    return sizes, full[chosen], shingles
-
-
 def _key_rows(ids: pa.Array, rows: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array(keys.view(np.int64))], ["_id", "key"])
 
@@ -175,8 +179,7 @@ def _whole_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @F.arrow_udf(IntegerType())
 def _parity_distance(left: pa.Array, right: pa.Array) -> pa.Array:
-    bits = [np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), -1) for x in (left, right)]
-    return pa.array(np.bitwise_count(bits[0] ^ bits[1]).sum(1, dtype=np.int32))
+    return pa.array([parity_distance(a, b) for a, b in zip(left.to_pylist(), right.to_pylist(), strict=True)], pa.int32())
 
 
 def _possible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -217,7 +220,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     id_type = texts.schema["_id"].dataType.simpleString()
     described = settle(texts.mapInArrow(_describe, f"_id {id_type}, size bigint, print binary, parity binary, "
-                                                   "shingle bigint, texts bigint"), "near-copies-sketches")
+                                                   "bits array<bigint>, shingle bigint, texts bigint"), "near-copies-sketches")
     rows = described.where("size is not null")
     frequent = spark.sparkContext.broadcast(_frequent_shingles(described, rows.count()))
 
@@ -243,8 +246,11 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .withColumn("component", F.coalesce("component", "_id")))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = placed.join(broadcast_if_small(split.where("low < high").select("key").checkpoint()), "key").checkpoint()
-    left, right = (placed.select("key", F.col("_id").alias(s), F.col("component").alias(f"{s}_group")) for s in "ab")
-    others = left.join(right, "key").where("a < b and a_group != b_group").select("a", "b").distinct()
+    placed = placed.join(filled.select("_id", "size", "bits"), "_id")
+    distance = " + ".join(f"bit_count(a.bits[{n}] ^ b.bits[{n}])" for n in range(SHORT_BITS // 64))
+    others = placed.alias("a").join(placed.alias("b"), F.expr(f"""a.key = b.key and a._id < b._id
+        and a.component != b.component and 5 * least(a.size, b.size) >= 4 * greatest(a.size, b.size)
+        and 9 * ({distance}) <= a.size + b.size""")).select(F.col("a._id").alias("a"), F.col("b._id").alias("b")).distinct()
     others = _possible(others, filled).join(stars, ["a", "b"], "left_anti").checkpoint()
     links = links.unionByName(_verified(others, texts, id_type))
 
