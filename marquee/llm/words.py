@@ -40,8 +40,9 @@ NOT_SPACE = ~byte_set((0x20, 0x20), (0x09, 0x0D))
 #: Bytes of words made of digits, letters and everything beyond ASCII.
 ALPHANUMERIC = byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 
-#: A random code per byte, the same for A-Z and a-z.
-_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))
+#: A random code per byte, and the same with A-Z like a-z.
+_EXACT_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))
+_CODES = _EXACT_CODES.copy()
 _CODES[65:91] = _CODES[97:123]
 
 
@@ -89,15 +90,15 @@ def text_slices(batches: Iterable[pa.RecordBatch],
             yield piece, *text_bytes(piece.column(column))
 
 
-def span_sums(data: np.ndarray) -> np.ndarray:
+def span_sums(data: np.ndarray, fold_case: bool = True) -> np.ndarray:
     """Running sums from which ``span_hashes`` takes the hash of any span of bytes."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[data] * powers(pow(_STEP, -1, 1 << 64), len(data)), out=sums[1:])
+    np.cumsum((_CODES if fold_case else _EXACT_CODES)[data] * powers(pow(_STEP, -1, 1 << 64), len(data)), out=sums[1:])
     return sums
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the spans ``[start, end)``, equal for equal (ASCII case-folded) bytes."""
+    """Hashes of the spans ``[start, end)``, equal for equal bytes."""
     return mix((sums[ends] - sums[starts]) * powers(_STEP, len(sums))[starts] + (ends - starts).astype(np.uint64))
 
 
