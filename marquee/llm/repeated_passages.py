@@ -39,6 +39,8 @@ from marquee.session import ensure_checkpoint_dir
 
 LENGTH = 50
 _GRAM = 16
+#: Bytes of text taken apart at once; each needs about 100 bytes of memory meanwhile.
+_SLICE = 1 << 20
 #: Bits of the filter of shared anchors: 16 MB.
 FILTER_BITS = 1 << 27
 #: Documents that must share an anchor before its windows are grouped by hash, as a share of all and at least.
@@ -69,7 +71,7 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece, data, offsets in text_slices(batches, "_text"):
+    for piece, data, offsets in text_slices(batches, "_text", _SLICE):
         anchors, first, _ = anchor_runs(data, offsets)
         rows = np.searchsorted(offsets, first, "right") - 1
         yield pa.RecordBatch.from_arrays([pa.array(anchors), piece.column("_id").take(pa.array(rows))], ["anchor", "_id"])
@@ -80,7 +82,7 @@ def _run_sender(shared):
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, hot = shared.value
         names = ["_id", "anchor", "start", "run", "window"]
-        for piece, data, offsets in text_slices(batches, "_text"):
+        for piece, data, offsets in text_slices(batches, "_text", _SLICE):
             anchors, first, last = anchor_runs(data, offsets)
             place = anchors % FILTER_BITS
             wanted = (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
