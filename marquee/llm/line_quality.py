@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from marquee.llm.words import NOT_SPACE, byte_set, cut_texts, find_words, text_bytes
 
 #: Labelled documents used for training at most.
-MAX_TRAINING_DOCS = 4_000
+MAX_TRAINING_DOCS = 3_000
 #: Documents scoring less are rejected.
 THRESHOLD = 0.7
 
@@ -76,6 +76,19 @@ def describe_lines(texts: pa.Array) -> Lines:
     return Lines(features, sizes, np.searchsorted(starts, offsets))
 
 
+def describe_all(texts: pa.Array) -> Lines:
+    """``describe_lines`` piece by piece, which needs little memory besides the result."""
+    parts, at = [], 0
+    for begin, end in cut_texts(texts):
+        part = describe_lines(texts.slice(begin, end - begin))
+        parts.append(part._replace(firsts=part.firsts[:-1] + at))
+        at += len(part.sizes)
+    if not parts:
+        return describe_lines(texts)
+    features, sizes, firsts = (np.concatenate(columns) for columns in zip(*parts, strict=True))
+    return Lines(features, sizes, np.append(firsts, at))
+
+
 class Model(NamedTuple):
     """Bin edges per feature, weights per neighbour, feature and bin, transitions and calibration."""
 
@@ -177,7 +190,7 @@ def _document_means(good: np.ndarray, lines: Lines) -> np.ndarray:
 
 def fit(texts: pa.Array, labels: np.ndarray, steps: int = 120) -> Model:
     """Learn from whole texts and their labels (1 good, 0 bad)."""
-    lines = describe_lines(texts)
+    lines = describe_all(texts)
     labels = np.asarray(labels, np.int64)
     shares = np.linspace(0, 1, _BINS + 1)[1:-1]
     edges = (np.quantile(lines.features, shares, axis=0).T if len(lines.features)
