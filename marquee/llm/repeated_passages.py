@@ -15,8 +15,8 @@ are sorted by their first ``LENGTH`` bytes, ties by document.  In that order a
 window's longest previous factor reaches the full length just when an entry of
 an earlier document stands before it among its equals.
 
-Anchors found in more than a thousandth of the documents would make a bucket
-grow with the corpus.  Their windows are grouped by hash instead.
+Anchors with more runs than a thousandth of the documents (and 50,000) would
+make a bucket grow with the corpus.  Their windows are grouped by hash instead.
 
 Whole copies of a text are set aside first.  Ids are whole numbers; rows with a
 null id are returned as they are, and rows that share an id do not remove
@@ -43,8 +43,9 @@ _GRAM = 16
 _SLICE = 1 << 20
 #: Bits of the filter of shared anchors: 16 MB.
 FILTER_BITS = 1 << 27
-#: Documents that must share an anchor before its windows are grouped by hash, as a share of all and at least.
-HOT_SHARE, HOT_LEAST = 0.001, 2_000
+#: Runs that an anchor must have before its windows are grouped by hash, as a share of all documents and at least;
+#: fewer take a few megabytes of one bucket.
+HOT_SHARE, HOT_LEAST = 0.001, 50_000
 
 
 def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
