@@ -52,7 +52,8 @@ def link_components(links: DataFrame, left: str = "left", right: str = "right")
                  .where("node > near").distinct().checkpoint())
         after = links.agg(F.count("*"), F.sum(F.hash("node", "near")), F.bit_xor(F.xxhash64("node", "near"))).first()
         if after == before:
-            return links.select("node", F.col("near").alias("component"))
+            roots = links.select(F.col("near").alias("node"), F.col("near").alias("component")).distinct()
+            return links.select("node", F.col("near").alias("component")).unionByName(roots)
         before = after
 
 

@@ -45,18 +45,20 @@ def is_film(m: dict) -> bool:
     return ("Director" in m or "Directed by" in m) and "imdb_link" in m and "No. of episodes" not in m
 
 
+def holders(field: str) -> list[str]:
+    """Keys that may hold a field, the weightiest last; a synonym has its own synonyms."""
+    return [field] + [key for old, new in RENAMES if new == field for key in holders(old)]
+
+
 def clean_movie(m: dict) -> dict:
-    m = dict(m)
-    alt = {}
-    for k in ALT_TITLE_KEYS:
-        if k in m:
-            alt[k] = m.pop(k)
-    if alt:
-        m["alt_titles"] = alt
-    for old, new in RENAMES:
-        if old in m:
-            m[new] = m.pop(old)
-    return m
+    moved = {*ALT_TITLE_KEYS, *(old for old, _ in RENAMES)}
+    fields = {key: value for key, value in m.items() if key not in moved}
+    for field in {new for _, new in RENAMES} - moved:
+        present = [key for key in holders(field) if key in m]
+        if present:
+            fields[field] = m[present[-1]]
+    titles = {key: m[key] for key in ALT_TITLE_KEYS if key in m}
+    return fields | ({"alt_titles": titles} if titles else {})
 
 
 def imdb_id(m: dict):
@@ -91,23 +93,14 @@ def text(v):
 
 
 def money(s):
-    if s is None:
-        return None
-    s = re.sub(r"\$.*[-—–](?![a-z])", "$", s)
-    hit = re.search(f"({FORM_ONE}|{FORM_TWO})", s, flags=re.IGNORECASE)
-    if not hit:
+    figure = re.search(f"{FORM_ONE}|{FORM_TWO}", re.sub(r"\$.*[-—–](?![a-z])", "$", s or ""), re.I)
+    if figure is None:
         return None
-    s = hit.group(0)
+    number, unit = re.fullmatch(r"\$\s*([\d.,]+)\s*(\w?).*", figure[0]).groups()
     try:
-        if re.match(r"\$\s*\d+\.?\d*\s*milli?on", s, flags=re.IGNORECASE):
-            return float(re.sub(r"\$|\s|[a-zA-Z]", "", s)) * 10**6
-        if re.match(r"\$\s*\d+\.?\d*\s*billi?on", s, flags=re.IGNORECASE):
-            return float(re.sub(r"\$|\s|[a-zA-Z]", "", s)) * 10**9
-        if re.match(FORM_TWO, s, flags=re.IGNORECASE):
-            return float(re.sub(r"\$|,", "", s))
+        return float(number.replace(",", "")) * {"": 1, "m": 1e6, "b": 1e9}[unit.lower()]
     except ValueError:
         return None
-    return None
 
 
 def budget(s):

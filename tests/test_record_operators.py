@@ -112,3 +112,15 @@ def test_linkage_follows_long_chains(spark):
     got = {r.node: r.component for r in out.collect()}
     assert all(got[i] == 0 for i in range(n))
     assert got[1000] == got[1001] == 1000 and got[2000] == 2000
+
+
+def test_components_settle_whatever_the_order_of_ids(spark):
+    import random
+
+    from marquee.operators.linkage import link_components
+    count = 300
+    shuffled = random.Random(3).sample(range(count), count)
+    for chain in (list(range(count)), [0, *range(count - 1, 0, -1)], shuffled):
+        links = spark.createDataFrame(list(zip(chain, chain[1:])), "left int, right int")
+        found = {r.node: r.component for r in link_components(links).collect()}
+        assert found == dict.fromkeys(range(count), 0)
