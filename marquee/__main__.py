@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     load.add_argument("--infobox", required=True, help="JSON Lines files of infobox records")
     load.add_argument("--infobox-arrays", action="store_true", help="the infobox files hold JSON arrays")
     load.add_argument("--metadata", required=True, help="metadata CSV file(s)")
+    load.add_argument("--na-token", action="append", default=[], help="metadata text read as missing (repeatable)")
     load.add_argument("--ratings", required=True, help="ratings CSV file(s)")
     load.add_argument("--database", help="catalog database to load into")
     load.add_argument("--location", help="folder for the database when it is created")
@@ -71,7 +72,8 @@ def main(argv: list[str] | None = None) -> None:
         else:
             parser.error("give --database or --jdbc-url")
         audit = loads.load_catalog_files(spark, args.infobox, args.metadata, args.ratings, store,
-                                         args.batch_rows, infobox_json_lines=not args.infobox_arrays)
+                                         args.batch_rows, infobox_json_lines=not args.infobox_arrays,
+                                         na_tokens=args.na_token)
         audit.show(truncate=False)
     else:
         result = jobs()[args.job](spark, args.tables_dir)

@@ -2,11 +2,13 @@
 
 ANSI mode makes a bad cast throw wherever Catalyst happens to evaluate it.
 Instead, values convert through ``try_`` functions, and strictness is an
-explicit validation step (see ``operators.tables.require_no_bad_values``).
+explicit check of what did not convert (``does_not_convert``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +37,15 @@ def number_to_bigint(text: Column) -> Column:
     return F.when(d.isNotNull(), F.trim(text).try_cast("decimal(38,6)").try_cast("bigint"))
 
 
+def whole_number_to_bigint(text: Column) -> Column:
+    """Numeric text without a fraction ("13", "13.0", "1.3e1") to bigint.
+
+    Other text, fractions and numbers outside the range of bigint give null.
+    """
+    number = F.when(F.trim(text).rlike(DECIMAL_NUMBER), F.trim(text).try_cast("decimal(38,18)"))
+    return F.when(number == F.floor(number), number.try_cast("bigint"))
+
+
 def integer_to_bigint(text: Column) -> Column:
     """Integer text ("-12", "30000000") to bigint; other text gives null."""
     return F.when(text.rlike(INTEGER), text.try_cast("bigint"))
@@ -45,19 +56,9 @@ def iso_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def bad_number(text: Column) -> Column:
-    """A non-null value that is not a decimal number."""
-    return text.isNotNull() & ~F.coalesce(F.trim(text).rlike(DECIMAL_NUMBER), F.lit(False))
-
-
-def bad_integer(text: Column) -> Column:
-    """A non-null value that is not an optional minus sign and digits."""
-    return text.isNotNull() & ~F.coalesce(text.rlike(INTEGER), F.lit(False))
-
-
-def bad_iso_date(text: Column) -> Column:
-    """A non-null value that is not a valid ``yyyy-MM-dd`` date."""
-    return text.isNotNull() & iso_date(text).isNull()
+def does_not_convert(text: Column, convert: Callable[[Column], Column]) -> Column:
+    """True for a non-null text that ``convert`` turns into null."""
+    return text.isNotNull() & convert(text).isNull()
 
 
 def epoch_seconds_to_timestamp(seconds: Column) -> Column:

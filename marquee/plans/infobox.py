@@ -142,29 +142,42 @@ def dedupe_infobox_by_imdb_id(spark: SparkSession, tables_dir: str) -> DataFrame
     return dedupe_films(FM.read_infobox(spark, tables_dir)).select("imdb_id", "rec_pos")
 
 
+# One entry per key of a record: its exact name and whether it holds a value.
+_KEY_ENTRIES = ("transform(map_entries(rec), e -> named_struct('field', e.key, 'nn', "
+                "CAST(NOT is_variant_null(e.value) AS INT)))")
+
+
+def _field_counts(rows: DataFrame, entries: str) -> DataFrame:
+    """``(field, non_null, total)`` over the fields in the array ``entries`` of each row.
+
+    Each row adds a marker without a name, which counts the rows in the same
+    pass.  The aggregate has one row per distinct field, so the final window
+    over it is tiny whatever the row count.
+    """
+    marked = F.expr(f"concat(array(named_struct('field', CAST(NULL AS STRING), 'nn', 0)), "
+                    f"coalesce({entries}, array()))")
+    counts = (rows.select(F.explode(marked).alias("e")).select("e.field", "e.nn").groupBy("field")
+              .agg(F.sum("nn").cast("bigint").alias("non_null"), F.count(F.lit(1)).alias("_rows")))
+    total = F.max(F.when(F.col("field").isNull(), F.col("_rows"))).over(Window.partitionBy())
+    return (counts.select("field", "non_null", F.coalesce(total, F.lit(0)).cast("bigint").alias("total"))
+            .where(F.col("field").isNotNull()))
+
+
 def sparse_field_report(rows: DataFrame, max_null_fraction: float = 0.9) -> DataFrame:
     """Per field, non-null count, total rows and whether the field is kept.
 
     ``rows`` holds ``(rec, alt_titles, imdb_id)``.  A field is kept when
-    ``total - non_null < max_null_fraction * total``.  Each row contributes
-    one entry per key, plus ``imdb_id``, ``alt_titles`` when present and a
-    row marker, all in one pass; the per-field aggregate has one row per
-    distinct key, so the final window over it is tiny whatever the row count.
+    ``total - non_null < max_null_fraction * total``.  The derived fields
+    take the place of a record key of the same name: ``imdb_id`` always,
+    ``alt_titles`` in rows that have alternate titles.
     """
-    entries = F.expr(
-        "concat(transform(map_entries(rec), e -> named_struct('field', e.key, 'nn', "
-        "CAST(NOT is_variant_null(e.value) AS INT))), "
-        "array(named_struct('field', 'imdb_id', 'nn', CAST(imdb_id IS NOT NULL AS INT)), "
-        "named_struct('field', CAST(NULL AS STRING), 'nn', 0)), "
-        "CASE WHEN alt_titles IS NOT NULL THEN array(named_struct('field', 'alt_titles', 'nn', 1)) "
-        "ELSE array() END)")
-    counts = (rows.select(F.explode(entries).alias("e")).select("e.field", "e.nn").groupBy("field")
-              .agg(F.sum("nn").cast("bigint").alias("non_null"), F.count(F.lit(1)).alias("_rows")))
-    everything = Window.partitionBy()
-    total = F.max(F.when(F.col("field").isNull(), F.col("_rows"))).over(everything)
-    report = counts.select("field", "non_null", F.coalesce(total, F.lit(0)).cast("bigint").alias("total"))
-    return (report.where(F.col("field").isNotNull())
-            .withColumn("kept", (F.col("total") - F.col("non_null")) < F.lit(max_null_fraction) * F.col("total")))
+    entries = (f"concat(filter({_KEY_ENTRIES}, e -> e.field != 'imdb_id' "
+               "AND (e.field != 'alt_titles' OR alt_titles IS NULL)), "
+               "array(named_struct('field', 'imdb_id', 'nn', CAST(imdb_id IS NOT NULL AS INT))), "
+               "CASE WHEN alt_titles IS NOT NULL THEN array(named_struct('field', 'alt_titles', 'nn', 1)) "
+               "ELSE array() END)")
+    return _field_counts(rows, entries).withColumn(
+        "kept", (F.col("total") - F.col("non_null")) < F.lit(max_null_fraction) * F.col("total"))
 
 
 def drop_sparse_infobox_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,13 +243,9 @@ def infobox_key_census(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def infobox_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key, records holding a non-null value and records missing it."""
-    records = FM.read_infobox(spark, tables_dir)
-    rows = records.select(F.col("rec"), F.lit(None).cast("map<string,array<string>>").alias("alt_titles"),
-                          F.lit(None).cast("string").alias("imdb_id"))
-    report = sparse_field_report(rows)
-    return (report.where(F.col("field") != "imdb_id")
-            .select(F.col("field").alias("key"), "non_null",
-                    (F.col("total") - F.col("non_null")).alias("nulls")))
+    counts = _field_counts(FM.read_infobox(spark, tables_dir), _KEY_ENTRIES)
+    return counts.select(F.col("field").alias("key"), "non_null",
+                         (F.col("total") - F.col("non_null")).alias("nulls"))
 
 
 def non_string_infobox_values(spark: SparkSession, tables_dir: str) -> DataFrame:

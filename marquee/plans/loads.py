@@ -9,6 +9,8 @@ load is recorded in the store's ``load_audit`` table before the run fails.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,14 +40,16 @@ def reload_ratings(ratings: DataFrame, store: TS.TableStore, name: str = "rating
 
 def load_catalog(records: DataFrame, metadata: DataFrame, ratings: DataFrame,
                  store: TS.TableStore, batch_rows: int = BATCH_ROWS) -> DataFrame:
-    """Replace ``movies``, reload ``ratings``; return the audit (one row per load)."""
+    """Replace ``movies``, reload ``ratings``; return the audit (one row per load).
+
+    The ratings are loaded, and both loads recorded, even when ``movies``
+    fails; the run fails afterwards.
+    """
     spark = ratings.sparkSession
     TS.prepare(spark, store)
     audit = [TS.audited("movies", build_movies(records, metadata),
                         lambda df: TS.replace(df, store, "movies"))]
-    if audit[-1]["status"] == "ok":
-        audit.append(TS.audited("ratings", ratings,
-                                lambda df: reload_ratings(df, store, "ratings", batch_rows)))
+    audit.append(TS.audited("ratings", ratings, lambda df: reload_ratings(df, store, "ratings", batch_rows)))
     report = TS.audit_frame(spark, audit)
     TS.append(report, store, "load_audit")
     if any(r["status"] == "failed" for r in audit):
@@ -56,12 +60,12 @@ def load_catalog(records: DataFrame, metadata: DataFrame, ratings: DataFrame,
 
 def load_catalog_files(spark: SparkSession, infobox_path: str, metadata_path: str, ratings_path: str,
                        store: TS.TableStore, batch_rows: int = BATCH_ROWS,
-                       infobox_json_lines: bool = True) -> DataFrame:
+                       infobox_json_lines: bool = True, na_tokens: Sequence[str] = ()) -> DataFrame:
     """``load_catalog`` from the raw files: infobox JSON (Lines, or arrays),
-    metadata CSV read as text, ratings CSV read with a fixed schema."""
+    metadata CSV read as text (``na_tokens`` as null), ratings CSV read with a fixed schema."""
     records = (REC.read_json_lines(spark, infobox_path) if infobox_json_lines
                else REC.read_json_array_files(spark, infobox_path))
-    metadata = CSV.read_csv_text(spark, metadata_path)
+    metadata = CSV.read_csv_text(spark, metadata_path, na_tokens)
     ratings = CSV.read_csv_typed(spark, ratings_path, FM.RATINGS_SCHEMA)
     return load_catalog(records, metadata, ratings, store, batch_rows)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import casts as C
@@ -14,12 +14,12 @@ from marquee.plans import films as FM
 ADULT_KEEP = "False"
 FLAG_VALUES = ("True", "False")
 
-# Columns that must convert cleanly in kept rows, with their bad-value tests.
-_CHECKS = {
-    "budget": C.bad_integer,
-    "id": C.bad_number,
-    "popularity": C.bad_number,
-    "release_date": C.bad_iso_date,
+# Columns that must convert cleanly in kept rows, with their conversions.
+_REQUIRED = {
+    "budget": C.integer_to_bigint,
+    "id": C.whole_number_to_bigint,
+    "popularity": C.lenient_double,
+    "release_date": C.iso_date,
 }
 
 
@@ -31,11 +31,11 @@ def non_adult(metadata: DataFrame) -> DataFrame:
     return TB.filter_flag(metadata, "adult", ADULT_KEEP)
 
 
-def _bad_row_check() -> Column:
+def bad_row_check() -> Column:
     """Null for a clean row; raises (lazily, at evaluation) for a bad one."""
     bad = F.lit(False)
-    for c, test in _CHECKS.items():
-        bad = bad | test(F.col(c))
+    for c, convert in _REQUIRED.items():
+        bad = bad | C.does_not_convert(F.col(c), convert)
     bad = bad | F.col("budget").isNull()
     msg = F.concat(F.lit("metadata row does not convert: id="), F.coalesce(F.col("id"), F.lit("null")),
                    F.lit(" budget="), F.coalesce(F.col("budget"), F.lit("null")),
@@ -53,12 +53,12 @@ def typed_metadata(kept: DataFrame, strict: bool = True) -> DataFrame:
     pass), not a separate job; a filter is never pruned away by Catalyst.
     """
     if strict:
-        kept = kept.where(_bad_row_check().isNull())
+        kept = kept.where(bad_row_check().isNull())
     return kept.select(
         "belongs_to_collection",
         C.integer_to_bigint(F.col("budget")).alias("budget"),
         "genres", "homepage",
-        C.number_to_bigint(F.col("id")).alias("id"),
+        C.whole_number_to_bigint(F.col("id")).alias("id"),
         "imdb_id", "original_language", "original_title", "overview",
         C.lenient_double(F.col("popularity")).alias("popularity"),
         "poster_path", "production_companies", "production_countries",
@@ -80,15 +80,24 @@ def clean(metadata: DataFrame, strict: bool = True) -> DataFrame:
 def cast_report(kept: DataFrame) -> DataFrame:
     """Per checked column, values that do not convert and nulls, in one pass."""
     aggs = []
-    for c, test in _CHECKS.items():
-        aggs += [F.count_if(test(F.col(c))).alias(f"{c}__bad"),
+    for c, convert in _REQUIRED.items():
+        aggs += [F.count_if(C.does_not_convert(F.col(c), convert)).alias(f"{c}__bad"),
                  F.count_if(F.col(c).isNull()).alias(f"{c}__null")]
     wide = kept.agg(*aggs)
-    stack = ", ".join(f"'{c}', `{c}__bad`, `{c}__null`" for c in _CHECKS)
-    return wide.select(F.expr(f"stack({len(_CHECKS)}, {stack}) as (column_name, bad_values, null_values)")).select(
+    stack = ", ".join(f"'{c}', `{c}__bad`, `{c}__null`" for c in _REQUIRED)
+    return wide.select(F.expr(f"stack({len(_REQUIRED)}, {stack}) as (column_name, bad_values, null_values)")).select(
         "column_name", F.col("bad_values").cast("bigint"), F.col("null_values").cast("bigint"))
 
 
+class CastsFailed(ValueError):
+    """Required metadata values do not convert; ``report`` holds the rows of ``cast_report``."""
+
+    def __init__(self, report: list[Row]):
+        super().__init__("metadata casts failed: " + ", ".join(
+            f"{r.column_name} {r.bad_values} bad, {r.null_values} null" for r in report))
+        self.report = report
+
+
 # ---------------------------------------------------------------------------
 # Jobs
 
@@ -112,16 +121,13 @@ def video_flag_to_boolean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_metadata_casts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report bad and null values of required columns; fail when any is bad.
 
-    The report is one aggregate row, computed once and checked; on success
-    the same four rows are returned without scanning again.
+    The report has four rows, computed once and checked; they are returned
+    without scanning again, or carried by the ``CastsFailed`` error.
     """
     report = cast_report(non_adult(FM.read_metadata(spark, tables_dir)))
     collected = report.collect()
-    rows = {r["column_name"]: r for r in collected}
-    bad = {c: r["bad_values"] for c, r in rows.items() if r["bad_values"]}
-    if bad or rows["budget"]["null_values"]:
-        raise ValueError(f"metadata casts failed: bad values {bad}, "
-                         f"null budgets {rows['budget']['null_values']}")
+    if any(r.bad_values or (r.column_name == "budget" and r.null_values) for r in collected):
+        raise CastsFailed(collected)
     return spark.createDataFrame(collected, report.schema)
 
 

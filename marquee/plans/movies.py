@@ -14,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions import casts as C
 from marquee.operators import merge as MG
 from marquee.operators import profile as PR
+from marquee.operators import records as R
 from marquee.operators import tables as TB
 from marquee.plans import films as FM
 from marquee.plans import infobox as IB
@@ -63,11 +65,20 @@ def conflict(joined: DataFrame):
                             FM.CONFLICT_RECENT_AFTER, FM.CONFLICT_OLD_BEFORE)
 
 
-def with_rating_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Every movie with one bigint count column per half-star value; unrated films get 0."""
-    counts = RT.count_pivot(ratings, null_when_absent=False)
+def with_rating_counts(movies: DataFrame, ratings: DataFrame, movie_key: str = "kaggle_id",
+                       rating_key: str = "movieId") -> DataFrame:
+    """Every movie with one bigint count column per half-star value; unrated films get 0.
+
+    ``rating_key`` of the ratings names the film by its ``movie_key``.
+    """
+    keyed = ratings.select("userId", F.col(rating_key).alias("movieId"), "rating")
+    return attach_counts(movies, RT.count_pivot(keyed, null_when_absent=False), movie_key)
+
+
+def attach_counts(movies: DataFrame, counts: DataFrame, movie_key: str = "kaggle_id") -> DataFrame:
+    """Join the count columns of ``rating_count_columns``, one row per ``movieId``, to the movies."""
     cols = RT.rating_count_columns()
-    joined = movies.join(counts, movies["kaggle_id"] == counts["movieId"], "left").drop(counts["movieId"])
+    joined = movies.join(counts, movies[movie_key] == counts["movieId"], "left").drop(counts["movieId"])
     return TB.fill_zero(joined, cols).select(*movies.columns, *cols)
 
 
@@ -108,6 +119,13 @@ def unmatched_infobox_films(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("rec_pos", "imdb_id", "title"))
 
 
+def _rated_ids(ratings: DataFrame) -> DataFrame:
+    """``_rated``: the ids of films with a counted rating."""
+    return (ratings.where(F.col("movieId").isNotNull() & F.col("userId").isNotNull()
+                          & F.col("rating").isin([float(v) for v in FM.RATING_VALUES]))
+            .select(F.col("movieId").alias("_rated")).distinct())
+
+
 def unrated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reconciled films without a single counted rating.
 
@@ -116,10 +134,7 @@ def unrated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     film ids are a distinct aggregate combined map-side; the movies then
     anti-join them, so no count columns are built.
     """
-    r = FM.read_ratings(spark, tables_dir)
-    rated = (r.where(F.col("movieId").isNotNull() & F.col("userId").isNotNull()
-                     & F.col("rating").isin([float(v) for v in FM.RATING_VALUES]))
-             .select(F.col("movieId").alias("_rated")).distinct())
+    rated = _rated_ids(FM.read_ratings(spark, tables_dir))
     movies = reconcile_movies(spark, tables_dir)
     return (movies.join(rated, movies["kaggle_id"] == rated["_rated"], "left_anti")
             .select("imdb_id", "kaggle_id", "title"))
@@ -186,28 +201,31 @@ def constant_movie_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count at each stage of the catalogue job.
 
-    Each stage is built once and the later stages are derived from it, so
-    the union of counts shares its scans and shuffles where Spark can reuse
-    them.
+    Records and metadata rows are counted side by side per film id in one
+    aggregate.  A film id with film records gives one movie per clean
+    metadata row, so the counts of the join follow without joining.
     """
-    records = FM.read_infobox(spark, tables_dir)
-    films = IB.clean_films(records)
-    meta = MD.clean_metadata(spark, tables_dir)
-    movies = reconcile(join_films(films, meta))
-    rated = with_rating_counts(movies, FM.read_ratings(spark, tables_dir))
-    unrated = F.lit(True)
-    for c in RT.rating_count_columns():
-        unrated = unrated & (F.col(c) == 0)
-    return TB.row_counts({
-        "infobox_raw": FM.read_infobox_text(spark, tables_dir),
-        "film_records": IB.film_records(records),
-        "infobox_deduped": films,
-        "metadata_raw": FM.read_metadata(spark, tables_dir),
-        "metadata_clean": meta,
-        "movies": movies,
-        "movies_unrated": rated.where(unrated),
-        "ratings_raw": FM.read_ratings(spark, tables_dir),
-    })
+    records = IB.with_imdb_id(FM.read_infobox(spark, tables_dir)).select(
+        "imdb_id", F.lit(1).alias("infobox_raw"),
+        R.key_filter(FM.FILM_ANY_KEYS, FM.FILM_ALL_KEYS, FM.FILM_NONE_KEYS).cast("int").alias("film_records"))
+    clean = F.when(F.col("adult") == MD.ADULT_KEEP, MD.bad_row_check().isNull()).otherwise(False)
+    listed = FM.read_metadata(spark, tables_dir).select(
+        "imdb_id", C.whole_number_to_bigint(F.col("id")).alias("_id"), F.lit(1).alias("metadata_raw"),
+        clean.cast("int").alias("metadata_clean"))
+    listed = listed.join(_rated_ids(FM.read_ratings(spark, tables_dir)), F.col("_id") == F.col("_rated"), "left")
+    listed = listed.select("imdb_id", "metadata_raw", "metadata_clean",
+                           F.when(F.col("_rated").isNull(), F.col("metadata_clean")).alias("_unrated"))
+    per_film = (records.unionByName(listed, allowMissingColumns=True).groupBy("imdb_id")
+                .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in (
+                    "infobox_raw", "film_records", "metadata_raw", "metadata_clean", "_unrated")]))
+    film = (F.col("film_records") > 0).cast("int")
+    stages = {"infobox_raw": F.col("infobox_raw"), "film_records": F.col("film_records"), "infobox_deduped": film,
+              "metadata_raw": F.col("metadata_raw"), "metadata_clean": F.col("metadata_clean"),
+              "movies": film * F.col("metadata_clean"), "movies_unrated": film * F.col("_unrated")}
+    totals = per_film.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(stage) for stage, n in stages.items()])
+    rows = totals.select(F.explode(F.array(*[
+        F.struct(F.lit(stage).alias("stage"), F.col(stage).alias("row_count")) for stage in stages])).alias("s"))
+    return rows.select("s.*").unionByName(TB.row_counts({"ratings_raw": FM.read_ratings(spark, tables_dir)}))
 
 
 def rating_summary(rated: DataFrame) -> DataFrame:

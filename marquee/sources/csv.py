@@ -28,15 +28,19 @@ def read_csv_text(spark: SparkSession, path: str, na_tokens: Sequence[str] = ())
     return df
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
+                   damaged_as_null: bool = False) -> DataFrame:
     """Headed CSV read with a fixed schema; an empty field reads as null.
 
+    A value that does not fit its column's type fails the job, unless
+    ``damaged_as_null`` asks for a null in its place.
+
     Header names are checked against the schema (a file with reordered or
     renamed columns fails instead of loading values into the wrong columns);
     no pass over the data infers anything.
     """
     return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
-            .option("mode", "PERMISSIVE").csv(path))
+            .option("mode", "PERMISSIVE" if damaged_as_null else "FAILFAST").csv(path))
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

@@ -30,6 +30,11 @@ def settle(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _or_fail(parsed: Column, file: Column) -> Column:
+    """``parsed``, failing the job where it is null: the text is not the JSON it should be."""
+    return F.coalesce(parsed, F.raise_error(F.concat(F.lit("damaged JSON in "), file)))
+
+
 def parse_records(df: DataFrame, pos_col: str = "rec_pos", text_col: str = "record") -> DataFrame:
     """Parse a table of JSON object texts into ``(rec_pos, rec)``; each text is parsed once."""
     return df.select(F.col(pos_col).cast("bigint").alias("rec_pos"),
@@ -61,26 +66,31 @@ def _with_global_positions(rows: DataFrame, unit: list[str]) -> DataFrame:
             .select((F.col("_offset") + F.col("_pos")).alias("rec_pos"), "rec"))
 
 
-def read_json_array_files(spark: SparkSession, path: str) -> DataFrame:
+def read_json_array_files(spark: SparkSession, path: str, skip_damaged: bool = False) -> DataFrame:
     """Read files that each hold one JSON array of objects, as the record set.
 
     Each file is read whole by one task, so at scale the input should be many
-    moderately sized files (or JSON Lines, see ``read_json_lines``).
+    moderately sized files (or JSON Lines, see ``read_json_lines``).  A file
+    that is not an array of objects fails the job; with ``skip_damaged`` it
+    gives no records (``damaged_json`` counts such files).
     """
+    file, records = F.col("_metadata.file_path"), F.from_json("value", f"array<{RECORD_MAP}>")
     raw = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.posexplode(F.from_json("value", f"array<{RECORD_MAP}>")).alias("_pos", "rec"))
+        file.alias("_file"),
+        F.posexplode(records if skip_damaged else _or_fail(records, file)).alias("_pos", "rec"))
     return _with_global_positions(raw, ["_file"])
 
 
-def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_json_lines(spark: SparkSession, path: str, skip_damaged: bool = False) -> DataFrame:
     """Read JSON Lines files (one object per line) as the record set.
 
     The files stay splittable.  Inside one split, ``monotonically_increasing_id``
     rises with line order, so (file, split start, id) orders every line as
     written.  One aggregate gives each split its first id and line count;
     running sums of the counts give each split's offset.  The per-split table
-    grows with the number of splits, not lines, so it is broadcast.
+    grows with the number of splits, not lines, so it is broadcast.  A line
+    that is not an object fails the job; with ``skip_damaged`` it is left out
+    and its position stays unused (``damaged_json`` counts such lines).
     """
     lines = (spark.read.text(path)
              .where(F.trim("value") != "")
@@ -94,9 +104,19 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
         *unit, "_first",
         F.coalesce(F.sum("_n").over(Window.orderBy(*unit).rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
-    return (lines.join(F.broadcast(offsets), unit)
-            .select((F.col("_offset") + F.col("_mid") - F.col("_first")).alias("rec_pos"),
-                    settle(F.from_json("value", RECORD_MAP)).alias("rec")))
+    record = F.from_json("value", RECORD_MAP)
+    records = (lines.join(F.broadcast(offsets), unit)
+               .select((F.col("_offset") + F.col("_mid") - F.col("_first")).alias("rec_pos"),
+                       settle(record if skip_damaged else _or_fail(record, F.col("_file"))).alias("rec")))
+    return records.where(F.col("rec").isNotNull()) if skip_damaged else records
+
+
+def damaged_json(spark: SparkSession, path: str, arrays: bool = False) -> DataFrame:
+    """``(file, damaged)``: how many lines of each file (with ``arrays``: whole files) are damaged JSON."""
+    texts = spark.read.text(path, wholetext=arrays).select(F.col("_metadata.file_path").alias("file"), "value")
+    parsed = F.from_json("value", f"array<{RECORD_MAP}>" if arrays else RECORD_MAP)
+    counted = F.lit(True) if arrays else F.trim("value") != ""
+    return texts.where(counted & parsed.isNull()).groupBy("file").agg(F.count(F.lit(1)).alias("damaged"))
 
 
 def record_texts(records: DataFrame) -> DataFrame:

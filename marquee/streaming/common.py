@@ -9,8 +9,10 @@ and commit logs, replaying at most the batch that was in flight.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,12 +41,29 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def replace_table_each_batch(table: str):
-    """A ``foreachBatch`` function that replaces ``table`` with the batch.
+def publish_changes(agg: DataFrame, table: str, checkpoint: str,
+                    processing_time: str | None = None) -> StreamingQuery:
+    """Run a stateful aggregate, appending the rows each batch changed to ``table``.
 
-    Used with complete output mode: each batch carries the whole current
-    result, so replaying a batch after a restart rewrites the same rows.
+    Rows carry the number of their batch, so ``newest_rows`` reads the current
+    result at any time.  A batch replayed after a restart appends the same rows
+    under the same number, which changes nothing.  Without ``processing_time``
+    the query processes what is available and stops; with it (for example
+    ``"1 minute"``) it keeps running.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format("parquet").saveAsTable(table)
-    return write
+    def write(batch: DataFrame, number: int) -> None:
+        (batch.withColumn("_batch", F.lit(number).cast("bigint"))
+         .write.mode("append").format("parquet").saveAsTable(table))
+
+    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = (writer.trigger(processingTime=processing_time) if processing_time
+              else writer.trigger(availableNow=True))
+    return writer.start()
+
+
+def newest_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest row per key of a table written by ``publish_changes``."""
+    columns = [c for c in changes.columns if c != "_batch"]
+    values = F.struct(*[c for c in columns if c not in keys])
+    newest = changes.groupBy(*keys).agg(F.max_by(values, "_batch").alias("_row"))
+    return newest.select(*[F.col(c) if c in keys else F.col("_row")[c].alias(c) for c in columns])

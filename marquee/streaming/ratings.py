@@ -5,9 +5,9 @@
   skipped, so restarts never double rows.  Written files hold at most
   ``batch_rows`` rows.
 * ``value_counts_stream`` / ``daily_counts_stream``: stateful aggregates kept
-  in the state store and published by replacing a table each batch.
+  in the state store; each batch appends the rows it changed to a table.
 * ``windowed_counts_stream``: event-time windows with a watermark; rows later
-  than the watermark allows are dropped, and finished windows are appended.
+  than the watermark allows are dropped, and open windows count as they stand.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from marquee.plans import movies as MV
 from marquee.plans import ratings as RT
 from marquee.session import fresh_folder
 from marquee.sources import tables as TS
-from marquee.streaming.common import parquet_stream, replace_table_each_batch, run_until_caught_up
+from marquee.streaming.common import newest_rows, parquet_stream, publish_changes, run_until_caught_up
 
 BATCH_ROWS = 1_000_000
 
@@ -73,20 +73,6 @@ def windowed_counts_stream(ratings: DataFrame, window: str = "1 day", delay: str
                     "movieId", "rating", "ratings"))
 
 
-def publish_complete(agg: DataFrame, table: str, checkpoint: str,
-                     processing_time: str | None = None) -> StreamingQuery:
-    """Run a stateful aggregate, replacing ``table`` with the full result per batch.
-
-    Without ``processing_time`` the query processes what is available and
-    stops; with it (for example ``"1 minute"``) it keeps running.
-    """
-    writer = (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(replace_table_each_batch(table)))
-    writer = (writer.trigger(processingTime=processing_time) if processing_time
-              else writer.trigger(availableNow=True))
-    return writer.start()
-
-
 def _ratings(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return parquet_stream(spark, FM.table_path(tables_dir, FM.RATINGS_TABLE), FM.RATINGS_SCHEMA,
                           max_files_per_trigger)
@@ -111,54 +97,39 @@ def resume_ratings_load(spark: SparkSession, tables_dir: str) -> DataFrame:
                           f"{root}/_checkpoint")
 
 
-def _publish(spark: SparkSession, agg: DataFrame, purpose: str) -> DataFrame:
+def _publish(spark: SparkSession, agg: DataFrame, purpose: str, keys: list[str]) -> DataFrame:
     store = TS.run_store(spark, purpose)
     table = store.qualified(purpose)
-    run_until_caught_up(publish_complete(agg, table, f"{store.location}/_checkpoint"))
-    return spark.table(table)
+    run_until_caught_up(publish_changes(agg, table, f"{store.location}/_checkpoint"))
+    return newest_rows(spark.table(table), keys)
 
 
 def stream_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-film, per-value rating counts maintained over the streamed log."""
-    return _publish(spark, value_counts_stream(_ratings(spark, tables_dir)), "rating_counts")
+    return _publish(spark, value_counts_stream(_ratings(spark, tables_dir)), "rating_counts",
+                    ["movieId", "rating"])
 
 
 def daily_rating_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings per UTC day and rating value over the streamed log, late rows included."""
-    return _publish(spark, daily_counts_stream(_ratings(spark, tables_dir)), "daily_rating_counts")
+    return _publish(spark, daily_counts_stream(_ratings(spark, tables_dir)), "daily_rating_counts",
+                    ["day", "rating"])
 
 
 def watermarked_rating_counts(spark: SparkSession, tables_dir: str, window: str = "1 day",
                               delay: str = "1 day") -> DataFrame:
     """Windowed per-film, per-value counts; rows later than the watermark are dropped."""
-    root = fresh_folder(spark, "windowed_counts")
     agg = windowed_counts_stream(_ratings(spark, tables_dir), window, delay)
-    q = (agg.writeStream.format("parquet").outputMode("append").option("path", f"{root}/counts")
-         .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
-    run_until_caught_up(q)
-    return spark.read.parquet(f"{root}/counts")
+    return _publish(spark, agg, "windowed_counts", ["window_start", "window_end", "movieId", "rating"])
 
 
 def stream_movies_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The films-with-rating-counts table kept current as ratings stream in.
 
-    The movies side is built once and stored; each batch joins the full
-    current counts (one row per film) to it and replaces the output table.
+    The movies side is built once and stored; each batch appends the counts
+    of the films it names, and the newest counts meet the movies when read.
     """
     store = TS.run_store(spark, "movies_rating_counts")
     TS.replace(MV.reconcile_movies(spark, tables_dir), store, "movies")
-    movies_table = store.qualified("movies")
-    out = store.qualified("movies_with_ratings")
     counts = RT.count_pivot(_ratings(spark, tables_dir), null_when_absent=False)
-    cols = RT.rating_count_columns()
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        movies = batch.sparkSession.table(movies_table)
-        joined = movies.join(batch, movies["kaggle_id"] == batch["movieId"], "left").drop(batch["movieId"])
-        (joined.select(*movies.columns, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
-         .write.mode("overwrite").format("parquet").saveAsTable(out))
-
-    q = (counts.writeStream.outputMode("complete").option("checkpointLocation", f"{store.location}/_checkpoint")
-         .foreachBatch(publish).trigger(availableNow=True).start())
-    run_until_caught_up(q)
-    return spark.table(out)
+    return MV.attach_counts(TS.read(spark, store, "movies"), _publish(spark, counts, "film_counts", ["movieId"]))

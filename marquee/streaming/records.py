@@ -16,8 +16,7 @@ from marquee.plans import films as FM
 from marquee.plans import infobox as IB
 from marquee.sources import tables as TS
 from marquee.sources.records import parse_records
-from marquee.streaming.common import parquet_stream, run_until_caught_up
-from marquee.streaming.ratings import publish_complete
+from marquee.streaming.common import newest_rows, parquet_stream, publish_changes, run_until_caught_up
 
 RECORD_TEXT_SCHEMA = T.StructType([T.StructField("rec_pos", T.LongType()),
                                    T.StructField("record", T.StringType())])
@@ -40,5 +39,5 @@ def stream_film_record_filter(spark: SparkSession, tables_dir: str,
     agg = earliest_film_per_id(parse_records(raw))
     store = TS.run_store(spark, "film_records")
     table = store.qualified("films")
-    run_until_caught_up(publish_complete(agg, table, f"{store.location}/_checkpoint"))
-    return spark.table(table)
+    run_until_caught_up(publish_changes(agg, table, f"{store.location}/_checkpoint"))
+    return newest_rows(spark.table(table), ["imdb_id"])

@@ -147,3 +147,14 @@ def test_key_census_counts_kinds(spark, tables):
                     else "boolean" if isinstance(v, bool) else "object" if isinstance(v, dict) else "number")
             want[(k, kind)] = want.get((k, kind), 0) + 1
     assert got == want
+
+
+def test_record_keys_named_like_derived_fields(spark):
+    from marquee.plans.infobox import sparse_field_report
+    from marquee.sources.records import parse_records
+    # Made-up records whose keys share the names of derived fields.
+    raw = spark.createDataFrame([(0, '{"imdb_id": "x", "alt_titles": "y"}'), (1, "{}")], "rec_pos bigint, record string")
+    rows = parse_records(raw).selectExpr("rec", "if(rec_pos = 0, map('French', array('z')), null) alt_titles",
+                                         "cast(null as string) imdb_id")
+    assert {r.field: (r.non_null, r.total) for r in sparse_field_report(rows).collect()} == {
+        "imdb_id": (0, 2), "alt_titles": (1, 2)}

@@ -178,3 +178,29 @@ def test_typed_csv_checks_header_names(spark):
     assert [tuple(r) for r in back] == [(1, 2, 3.5, 10), (None, 2, None, 11)]
     with pytest.raises(Exception):
         CSV.read_csv_typed(spark, swapped, FM.RATINGS_SCHEMA).collect()
+
+
+@pytest.mark.parametrize("read,arrays,good,damaged", [
+    (REC.read_json_lines, False, '{"title": "a"}\n{"title": "b"}', '{"title": "c"}\n{"title": '),
+    (REC.read_json_array_files, True, '[{"title": "a"}, {"title": "b"}]', '[{"title": "c"}, {"title": '),
+])
+def test_damaged_json_fails_unless_skipped(spark, read, arrays, good, damaged):
+    folder = tempfile.mkdtemp(prefix="marquee-damaged-")
+    # Made-up records; the second file breaks off.
+    for name, text in (("a.json", good), ("b.json", damaged)):
+        with open(f"{folder}/{name}", "w") as fh:
+            fh.write(text)
+    with pytest.raises(Exception, match="damaged JSON"):
+        read(spark, folder).collect()
+    assert read(spark, folder, skip_damaged=True).count() == (2 if arrays else 3)
+    assert [r.damaged for r in REC.damaged_json(spark, folder, arrays).collect()] == [1]
+
+
+def test_damaged_rating_fails_unless_read_as_null(spark):
+    folder = tempfile.mkdtemp(prefix="marquee-damaged-")
+    with open(f"{folder}/r.csv", "w") as fh:
+        fh.write("userId,movieId,rating,timestamp\n1,2,3.5,4\n1,2,good,4\n")
+    with pytest.raises(Exception):
+        CSV.read_csv_typed(spark, folder, FM.RATINGS_SCHEMA).collect()
+    back = CSV.read_csv_typed(spark, folder, FM.RATINGS_SCHEMA, damaged_as_null=True).collect()
+    assert [r.rating for r in back] == [3.5, None]

@@ -3,13 +3,17 @@
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans import films as FM
+from marquee.plans import movies as MV
 from marquee.plans import ratings as RT
+from marquee.sources import tables as TS
 from marquee.streaming import ratings as SR
 from marquee.streaming import records as SRec
-from marquee.streaming.common import parquet_stream, run_until_caught_up
+from marquee.streaming import refresh as RF
+from marquee.streaming.common import newest_rows, parquet_stream, publish_changes, run_until_caught_up
 from tests import plain
 
 
@@ -54,8 +58,8 @@ def test_stream_counts_equal_batch_counts_after_restart(spark, sf001):
     spark.sql(f"CREATE DATABASE IF NOT EXISTS stream_t LOCATION '{root}/db'")
     for _ in range(2):
         agg = SR.value_counts_stream(parquet_stream(spark, src, FM.RATINGS_SCHEMA, max_files_per_trigger=1))
-        run_until_caught_up(SR.publish_complete(agg, "stream_t.counts", f"{root}/ck"))
-    assert multiset(spark.table("stream_t.counts")) == multiset(RT.counts_by_value(ratings))
+        run_until_caught_up(publish_changes(agg, "stream_t.counts", f"{root}/ck"))
+    assert multiset(newest_rows(spark.table("stream_t.counts"), ["movieId", "rating"])) == multiset(RT.counts_by_value(ratings))
 
 
 def test_daily_counts_include_late_rows(spark, sf001):
@@ -72,8 +76,8 @@ def test_film_record_filter_keeps_earliest_whatever_arrival(spark, sf001):
     spark.sql(f"CREATE DATABASE IF NOT EXISTS stream_f LOCATION '{root}/db'")
     agg = SRec.earliest_film_per_id(__import__("marquee.sources.records", fromlist=["x"]).parse_records(
         parquet_stream(spark, src, SRec.RECORD_TEXT_SCHEMA, max_files_per_trigger=1)))
-    run_until_caught_up(SR.publish_complete(agg, "stream_f.films", f"{root}/ck"))
-    got = {r["imdb_id"]: r["rec_pos"] for r in spark.table("stream_f.films").collect()}
+    run_until_caught_up(publish_changes(agg, "stream_f.films", f"{root}/ck"))
+    got = {r["imdb_id"]: r["rec_pos"] for r in newest_rows(spark.table("stream_f.films"), ["imdb_id"]).collect()}
     assert got == {k: p for p, _, k in plain.deduped_films(sf001)}
 
 
@@ -99,7 +103,6 @@ def test_watermark_drops_rows_later_than_allowed(spark):
 
 
 def test_stream_movies_rating_counts_equals_batch(spark, sf001):
-    from marquee.plans import movies as MV
     got = SR.stream_movies_rating_counts(spark, sf001)
     want = MV.movies_with_rating_counts(spark, sf001)
     assert got.columns == want.columns
@@ -113,3 +116,34 @@ def test_stream_jobs_on_the_tables(spark, sf001):
     assert logged.count() == ratings.count() and logged.exceptAll(ratings).count() == 0
     films = {r["imdb_id"]: r["rec_pos"] for r in SRec.stream_film_record_filter(spark, sf001).collect()}
     assert films == {k: p for p, _, k in plain.deduped_films(sf001)}
+
+
+def test_windowed_counts_include_open_windows(spark, sf001):
+    got = SR.watermarked_rating_counts(spark, sf001).agg(F.sum("ratings")).first()[0]
+    assert got == FM.read_ratings(spark, sf001).where("timestamp is not null").count()
+
+
+@pytest.mark.parametrize("stop_after", [1, 2, 3])
+def test_refresh_stopped_anywhere_can_be_run_again(spark, sf001, monkeypatch, stop_after):
+    store = TS.catalog_store(f"refresh_{stop_after}", tempfile.mkdtemp(prefix="marquee-refresh-"))
+    records, metadata = FM.read_infobox(spark, sf001), FM.read_metadata(spark, sf001)
+    RF.refresh_movies(records.where("rec_pos % 4 > 0"), metadata, store, "first")
+    before = TS.read(spark, store, "movie_rows").count()
+    late = records.where("rec_pos % 4 = 0")
+    written = []
+
+    def stopping(df, *args):
+        if len(written) == stop_after:
+            raise RuntimeError("stopped")
+        written.append(append(df, *args))
+
+    append = TS.append
+    monkeypatch.setattr(TS, "append", stopping)
+    with pytest.raises(RuntimeError):
+        RF.refresh_movies(late, metadata.limit(0), store, "second")
+    monkeypatch.undo()
+    stopped = TS.read(spark, store, "movie_rows").count()
+    for _ in range(2):
+        movies = RF.refresh_movies(late, metadata.limit(0), store, "second")
+    assert multiset(movies) == multiset(MV.reconcile_movies(spark, sf001))
+    assert 0 < TS.read(spark, store, "movie_rows").count() - stopped < before

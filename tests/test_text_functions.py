@@ -84,6 +84,13 @@ def test_flags_and_strict_checks(spark):
     df = spark.createDataFrame([("True",), ("true",), ("yes",), (None,), ("False",)], "v string")
     assert [r[0] for r in df.select(C.flag_to_boolean(F.col("v"))).collect()] == [True, False, False, False, False]
     nums = spark.createDataFrame([("12.0",), ("1e3",), ("abc",), (None,), ("-4",)], "v string")
-    assert [r[0] for r in nums.select(C.bad_number(F.col("v"))).collect()] == [False, False, True, False, False]
-    assert [r[0] for r in nums.select(C.bad_integer(F.col("v"))).collect()] == [True, True, True, False, False]
+    assert [r[0] for r in nums.select(C.does_not_convert(F.col("v"), C.lenient_double)).collect()] == [False, False, True, False, False]
+    assert [r[0] for r in nums.select(C.does_not_convert(F.col("v"), C.integer_to_bigint)).collect()] == [True, True, True, False, False]
     assert [r[0] for r in nums.select(C.number_to_bigint(F.col("v"))).collect()] == [12, 1000, None, None, -4]
+
+
+def test_whole_numbers_are_never_cut_short(spark):
+    texts = spark.createDataFrame([("12.0",), ("12.7",), ("1e40",), ("1.3e1",), (None,)], "v string")
+    assert [r[0] for r in texts.select(C.whole_number_to_bigint(F.col("v"))).collect()] == [12, None, None, 13, None]
+    big = spark.createDataFrame([("99999999999999999999",)], "v string")
+    assert big.select(C.does_not_convert(F.col("v"), C.integer_to_bigint)).first()[0]
