@@ -91,8 +91,12 @@ def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting, held = [], 0
 
     def repeated() -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(waiting), return_counts=True)
-        values, counts = values[counts > 2], counts[counts > 2]
+        every = np.concatenate(waiting)
+        waiting.clear()
+        every.sort()
+        # In sorted order a value equals the one two places before it once for each time beyond its second.
+        values, counts = np.unique(every[2:][every[2:] == every[:-2]], return_counts=True)
+        counts += 2
         empty = pa.nulls(len(values))
         return pa.RecordBatch.from_arrays([empty.cast(ids.type), empty.cast(pa.int64()), empty.cast(pa.binary()),
                                            empty.cast(pa.binary()), empty.cast(pa.list_(pa.int64())),
@@ -113,7 +117,7 @@ def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held += len(shingles)
         if held > _COUNTED_AT_ONCE:
             yield repeated()
-            waiting, held = [], 0
+            held = 0
     if waiting:
         yield repeated()
 

@@ -67,7 +67,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def cut_texts(texts: pa.Array, max_bytes: int = 2 << 20) -> Iterator[tuple[int, int]]:
+def cut_texts(texts: pa.Array, max_bytes: int = 512 << 10) -> Iterator[tuple[int, int]]:
     """Ranges of rows that hold about ``max_bytes`` of text each, or one longer text.
 
     Working range by range bounds the memory that per-byte arrays take,
@@ -82,7 +82,7 @@ def cut_texts(texts: pa.Array, max_bytes: int = 2 << 20) -> Iterator[tuple[int,
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str,
-                max_bytes: int = 2 << 20) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+                max_bytes: int = 512 << 10) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut batches by ``cut_texts`` and yield the pieces with their texts' bytes and offsets."""
     for batch in batches:
         for at, end in cut_texts(batch.column(column), max_bytes):
