@@ -1,6 +1,6 @@
 """Streaming jobs over the ratings log.
 
-* ``append_exactly_once``: a file stream into a Parquet folder whose sink
+* ``append_exactly_once``: a file stream into a Parquet table whose sink
   log (``_spark_metadata``) lists committed files; replayed batches are
   skipped, so restarts never double rows.  Written files hold at most
   ``batch_rows`` rows.
@@ -20,34 +20,22 @@ from marquee.functions import casts as C
 from marquee.plans import films as FM
 from marquee.plans import movies as MV
 from marquee.plans import ratings as RT
-from marquee.session import fresh_folder
 from marquee.sources import tables as TS
 from marquee.streaming.common import newest_rows, parquet_stream, publish_changes, run_until_caught_up
 
 BATCH_ROWS = 1_000_000
 
 
-def append_exactly_once(stream: DataFrame, target_path: str, checkpoint: str,
+def append_exactly_once(stream: DataFrame, table: str, checkpoint: str,
                         batch_rows: int = BATCH_ROWS, available_now: bool = True,
                         processing_time: str | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet folder exactly once across restarts."""
+    """Append a stream to a Parquet table exactly once across restarts."""
     writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", target_path)
+              .option("checkpointLocation", checkpoint)
               .option("maxRecordsPerFile", batch_rows))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 second")
-    return writer.start()
-
-
-def load_resumable(spark: SparkSession, source_path: str, target_path: str, checkpoint: str,
-                   batch_rows: int = BATCH_ROWS, max_files_per_trigger: int = 1) -> DataFrame:
-    """Load Parquet files into ``target_path`` so that a stopped load, restarted
-    any number of times with the same checkpoint, ends with every input row
-    exactly once.  Progress is recorded per committed batch in the checkpoint's
-    offset and commit logs.  Returns the target read back."""
-    stream = parquet_stream(spark, source_path, FM.RATINGS_SCHEMA, max_files_per_trigger)
-    run_until_caught_up(append_exactly_once(stream, target_path, checkpoint, batch_rows))
-    return spark.read.schema(FM.RATINGS_SCHEMA).parquet(target_path)
+    return writer.toTable(table)
 
 
 def value_counts_stream(ratings: DataFrame) -> DataFrame:
@@ -83,18 +71,11 @@ def _ratings(spark: SparkSession, tables_dir: str, max_files_per_trigger: int |
 
 
 def stream_ratings_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the ratings log into table folder ``ratings_log`` exactly once."""
-    root = fresh_folder(spark, "ratings_log")
-    run_until_caught_up(append_exactly_once(_ratings(spark, tables_dir), f"{root}/ratings_log",
-                                            f"{root}/_checkpoint"))
-    return spark.read.schema(FM.RATINGS_SCHEMA).parquet(f"{root}/ratings_log")
-
-
-def resume_ratings_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the ratings so that restarts resume from recorded progress."""
-    root = fresh_folder(spark, "ratings_load")
-    return load_resumable(spark, FM.table_path(tables_dir, FM.RATINGS_TABLE), f"{root}/ratings",
-                          f"{root}/_checkpoint")
+    """Stream the ratings log into table ``ratings_log`` exactly once."""
+    store = TS.run_store(spark, "ratings_log")
+    table = store.qualified("ratings_log")
+    run_until_caught_up(append_exactly_once(_ratings(spark, tables_dir), table, f"{store.location}/_checkpoint"))
+    return spark.table(table)
 
 
 def _publish(spark: SparkSession, agg: DataFrame, purpose: str, keys: list[str]) -> DataFrame:

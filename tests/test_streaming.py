@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marquee.plans import films as FM
 from marquee.plans import movies as MV
 from marquee.plans import ratings as RT
+from marquee.plans import resumable
 from marquee.sources import tables as TS
 from marquee.streaming import ratings as SR
 from marquee.streaming import records as SRec
@@ -37,17 +38,36 @@ def multiset(df):
     return plain.canon(df.collect(), df.columns)
 
 
-def test_resumable_load_survives_a_stop(spark, sf001):
-    ratings = FM.read_ratings(spark, sf001)
-    src = split_source(spark, ratings, 4)
-    root = tempfile.mkdtemp(prefix="marquee-load-")
-    stream = parquet_stream(spark, src, FM.RATINGS_SCHEMA, max_files_per_trigger=1)
-    first = SR.append_exactly_once(stream, f"{root}/t", f"{root}/ck", available_now=False, processing_time="2 seconds")
-    stop_after_first_batch(first)
-    partial = spark.read.schema(FM.RATINGS_SCHEMA).parquet(f"{root}/t").count()
-    assert 0 < partial <= ratings.count()
+def test_resumable_load_survives_a_stop_within_a_file(spark, sf001, monkeypatch):
+    ratings, store = FM.read_ratings(spark, sf001), TS.run_store(spark, "resumed")
+    source = FM.table_path(sf001, FM.RATINGS_TABLE)
+    batch_rows = ratings.count() // 3
+
+    def load():
+        return resumable.load_resumable(spark, source, FM.RATINGS_SCHEMA, store, "ratings", batch_rows, batches_at_once=2)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(TS, "append", stop)  # after the rows are written, before they are recorded
+        load()
+    assert 0 < TS.read(spark, store, "ratings").count() < ratings.count()
     for _ in range(2):
-        back = SR.load_resumable(spark, src, f"{root}/t", f"{root}/ck")
+        assert multiset(load().groupBy(*ratings.columns).count()) == multiset(ratings.groupBy(*ratings.columns).count())
+
+
+def test_streamed_table_survives_a_stop(spark, sf001):
+    ratings, store = FM.read_ratings(spark, sf001), TS.run_store(spark, "streamed")
+    source, table = split_source(spark, ratings, 3), store.qualified("ratings_log")
+
+    def start(**options):
+        stream = parquet_stream(spark, source, FM.RATINGS_SCHEMA, max_files_per_trigger=1)
+        return SR.append_exactly_once(stream, table, f"{store.location}/_checkpoint", **options)
+
+    stop_after_first_batch(start(available_now=False, processing_time="2 seconds"))
+    run_until_caught_up(start())
+    back = spark.table(table)
     assert multiset(back.groupBy(*back.columns).count()) == multiset(ratings.groupBy(*ratings.columns).count())
 
 
