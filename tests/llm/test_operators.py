@@ -80,6 +80,15 @@ def test_fuzzy_passages(docs):
     assert any(p.source_id == 6 for p in found[8])
 
 
+def test_fuzzy_passages_apart(spark):
+    """Two passages shared with one document are both found, whatever stands between them."""
+    words = [f"w{n}" for n in range(1000)]
+    rows = [(1, words[:400]), (2, words[:60] + words[500:600] + words[160:220]), (3, words[230:250] + words[600:630] + words[280:400])]
+    docs = spark.createDataFrame([(n, " ".join(t)) for n, t in rows], "doc_id long, text string")
+    found = {r._id: [(p.start, p.end, p.source_start) for p in r.passages] for r in fuzzy_passages.find_fuzzy_passages(docs).collect()}
+    assert found == {2: [(0, 60, 0), (160, 220, 160)], 3: [(50, 170, 280)]}
+
+
 def test_decontamination(spark, docs, texts):
     words = words_of(texts[11])
     items = [(1, " ".join(words[100:115])), (2, "one"), (3, None), (4, " ")]
