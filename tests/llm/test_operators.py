@@ -89,6 +89,17 @@ def test_fuzzy_passages_apart(spark):
     assert found == {2: [(0, 60, 0), (160, 220, 160)], 3: [(50, 170, 280)]}
 
 
+def test_fuzzy_passages_edited(spark):
+    """Passages with every fifth or sixth word replaced, or a word added after every five, are found."""
+    words = [f"w{n}" for n in range(60)]
+    rows = [(1, words)] + [(k, [f"x{n}" if n % k == 2 else w for n, w in enumerate(words)]) for k in (5, 6)]
+    rows.append((7, [v for n, w in enumerate(words) for v in ([w, f"y{n}"] if n % 5 == 4 else [w])]))
+    docs = spark.createDataFrame([(n, " ".join(t)) for n, t in rows], "doc_id long, text string")
+    found = {r._id: [(p.source_id, p.matches) for p in r.passages] for r in fuzzy_passages.find_fuzzy_passages(docs).collect()}
+    # Two words alone at either end, beyond a replaced one, are not counted.
+    assert found == {5: [(1, 44)], 6: [(1, 48)], 7: [(1, 60)]}
+
+
 def test_decontamination(spark, docs, texts):
     words = words_of(texts[11])
     items = [(1, " ".join(words[100:115])), (2, "one"), (3, None), (4, " ")]
