@@ -100,6 +100,15 @@ def test_fuzzy_passages_edited(spark):
     assert found == {5: [(1, 44)], 6: [(1, 48)], 7: [(1, 60)]}
 
 
+def test_fuzzy_passages_of_common_lines(spark):
+    """A passage is found although each of its lines, and each pair of lines, occurred in another document before."""
+    lines = [" ".join(f"w{n}_{k}" for k in range(8)) for n in range(5)]
+    texts = [f"a{n} {lines[n]} {lines[n + 1]} b{n}" for n in range(4)] + [" ".join(["c", *lines, "d"]), " ".join(["e", *lines, "f"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r._id: [(p.source_id, p.start, p.end) for p in r.passages] for r in fuzzy_passages.find_fuzzy_passages(docs).collect()}
+    assert found == {5: [(4, 1, 41)]}
+
+
 def test_decontamination(spark, docs, texts):
     words = words_of(texts[11])
     items = [(1, " ".join(words[100:115])), (2, "one"), (3, None), (4, " ")]
