@@ -13,7 +13,8 @@ shuffle.  Documents of any length are searched whole.
 
 Words are runs of digits, letters and characters beyond ASCII, A-Z and a-z
 alike.  Null or empty texts have no words and match nothing; an item without
-words is never found.  Repeated rows are judged one by one.
+words is never found.  Items without an id are searched for but not listed.
+Repeated rows are judged one by one.
 """
 
 from __future__ import annotations
@@ -126,7 +127,7 @@ def _searcher(block, text_col: str, columns: list[str]):
                 rows, begin = np.unique(row, return_index=True)
                 for r, a, b in zip(rows, begin, np.append(begin[1:], len(row)), strict=True):
                     spans[r] = spans[r] + _spans(starts[a:b] - firsts[r], ends[a:b] - firsts[r])
-                    items[r] = sorted({*items[r], *(names[i] for i in np.unique(which[a:b]))})
+                    items[r] = sorted({*items[r], *(names[i] for i in np.unique(which[a:b]))} - {None})
             out = {c: piece.column(c) for c in columns}
             out["n_words"] = pa.array(np.diff(firsts).astype(np.int64))
             out["hit_spans"] = pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
@@ -139,7 +140,7 @@ def _searcher(block, text_col: str, columns: list[str]):
 def _blocks(benchmark: DataFrame, item_col: str, item_text_col: str, block_bytes: int) -> Iterator[tuple[list, list]]:
     names, texts, size = [], [], 0
     rows = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
-    for row in rows.where("item is not null and text is not null").toLocalIterator():
+    for row in rows.where("text is not null").toLocalIterator():
         names.append(row["item"])
         texts.append(row["text"])
         size += len(row["text"])

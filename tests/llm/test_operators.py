@@ -111,11 +111,11 @@ def test_fuzzy_passages_of_common_lines(spark):
 
 def test_decontamination(spark, docs, texts):
     words = words_of(texts[11])
-    items = [(1, " ".join(words[100:115])), (2, "one"), (3, None), (4, " ")]
+    items = [(1, " ".join(words[100:115])), (2, "one"), (3, None), (4, " "), (None, " ".join(words[200:212]))]
     benchmark = spark.createDataFrame(items, "item_id int, text string")
     for block_bytes in (1, 1 << 20):
         got = {r.doc_id: r for r in decontaminate.find_benchmark_hits(docs, benchmark, block_bytes=block_bytes).collect()}
-        assert (got[11].n_hit, got[11].hit_items) == (15, ["1"])
+        assert (got[11].n_hit, got[11].hit_items) == (27, ["1"])
         assert got[3].hit_items == got[4].hit_items == ["2"]
         assert got[0].n_words == 0 and got[0].hit_items == []
 
