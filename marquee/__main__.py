@@ -15,13 +15,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from marquee.plans import infobox, loads, metadata, movies, ratings
+from marquee.plans import attributes, infobox, loads, matching, metadata, movies, people, ratings, resumable
 from marquee.session import build_session
 from marquee.sources import tables
 from marquee.streaming import ratings as stream_ratings
 from marquee.streaming import records as stream_records
 
-_MODULES = (infobox, metadata, ratings, movies, loads, stream_ratings, stream_records)
+_MODULES = (infobox, metadata, ratings, movies, matching, attributes, people, loads, resumable, stream_ratings, stream_records)
 
 
 def jobs() -> dict:
@@ -44,6 +44,8 @@ def main(argv: list[str] | None = None) -> None:
     load.add_argument("--metadata", required=True, help="metadata CSV file(s)")
     load.add_argument("--na-token", action="append", default=[], help="metadata text read as missing (repeatable)")
     load.add_argument("--ratings", required=True, help="ratings CSV file(s)")
+    load.add_argument("--fail-on-invalid", action="store_true",
+                      help="fail on malformed amounts and impossible dates instead of loading nulls")
     load.add_argument("--database", help="catalog database to load into")
     load.add_argument("--location", help="folder for the database when it is created")
     load.add_argument("--jdbc-url")
@@ -73,7 +75,8 @@ def main(argv: list[str] | None = None) -> None:
             parser.error("give --database or --jdbc-url")
         audit = loads.load_catalog_files(spark, args.infobox, args.metadata, args.ratings, store,
                                          args.batch_rows, infobox_json_lines=not args.infobox_arrays,
-                                         na_tokens=args.na_token)
+                                         na_tokens=args.na_token,
+                                         on_invalid="raise" if args.fail_on_invalid else "null")
         audit.show(truncate=False)
     else:
         result = jobs()[args.job](spark, args.tables_dir)

@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text forms accepted as numbers and integers by the strict checks.
-DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-INTEGER = r"^-?\d+$"
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+INTEGER = r"^-?\d+\z"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 
 # The Unix epoch as wall-clock text.
 EPOCH = "1970-01-01 00:00:00"

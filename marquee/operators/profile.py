@@ -6,7 +6,7 @@ column, bin or distinct value), so nothing large reaches the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,23 +124,30 @@ def null_profile(df: DataFrame, name_col: str = "column_name") -> DataFrame:
         (F.col("__rows") - F.col("non_null")).cast("bigint").alias("nulls"))
 
 
-def pattern_coverage(df: DataFrame, group: str, value: str, patterns: dict[str, str],
-                     neither: str | None = "neither", flags: str = "(?iUd)") -> DataFrame:
-    """Per ``group``: how many values match each named pattern anywhere, and how
-    many match none (``neither``); ``total`` is the number of values measured.
+def summarise_fields(df: DataFrame, summaries: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+    """One row per field, holding that field's aggregates, from one pass over the table.
 
-    One aggregate with a conditional count per pattern, then unpivoted.
+    ``summaries`` maps each field to its named aggregates (the same names for
+    all).  Every field gives a row, also when it has no values at all.
     """
-    hits = {name: F.col(value).rlike(flags + p) for name, p in patterns.items()}
-    none = F.lit(True)
-    for h in hits.values():
-        none = none & ~h
-    aggs = [F.count_if(h).alias(n) for n, h in hits.items()]
-    names = list(patterns)
-    if neither:
-        aggs.append(F.count_if(none).alias(neither))
-        names.append(neither)
-    wide = df.groupBy(group).agg(*aggs, F.count(F.lit(1)).alias("total"))
+    wide = df.agg(*[F.struct(F.lit(field).alias("field"), *[a.alias(name) for name, a in aggs.items()]).alias(f"_{n}")
+                    for n, (field, aggs) in enumerate(summaries.items())])
+    return wide.select(F.explode(F.array(*[F.col(f"_{n}") for n in range(len(summaries))])).alias("_f")).select("_f.*")
+
+
+def pattern_coverage(df: DataFrame, fields: Sequence[str], patterns: Mapping[str, str], flags: str = "(?iUd)") -> DataFrame:
+    """Per text column in ``fields``: how many values match each named pattern anywhere, and how
+    many match none (``neither``); ``total`` is the number of non-null values."""
+    names = [*patterns, "neither"]
+
+    def counts(field: str) -> dict[str, Column]:
+        hits = {name: F.col(field).rlike(flags + p) for name, p in patterns.items()}
+        neither = F.lit(True)
+        for hit in hits.values():
+            neither = neither & ~hit
+        return {**{name: F.count_if(hit) for name, hit in hits.items()}, "neither": F.count_if(neither),
+                "total": F.count(field)}
+
     stack = ", ".join(f"'{n}', `{n}`" for n in names)
-    return wide.select(group, F.expr(f"stack({len(names)}, {stack}) as (pattern, matches)"), "total").select(
-        group, "pattern", F.col("matches").cast("bigint"), F.col("total").cast("bigint"))
+    return summarise_fields(df, {field: counts(field) for field in fields}).select(
+        "field", F.expr(f"stack({len(names)}, {stack}) as (pattern, matches)"), "total")

@@ -8,7 +8,7 @@ per-record rewriting so that the map work touches only surviving records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -18,6 +18,7 @@ from marquee.operators import profile as PR
 from marquee.operators import records as R
 from marquee.operators import tables as TB
 from marquee.plans import films as FM
+from marquee.sources import tables as TS
 from marquee.sources.records import RECORD_MAP, settle
 
 # ---------------------------------------------------------------------------
@@ -46,9 +47,12 @@ def fold_and_merge(records: DataFrame) -> DataFrame:
     return R.merge_synonyms(R.fold_keys(records, FM.ALT_TITLE_KEYS, "alt_titles"), FM.SYNONYMS)
 
 
-def clean_films(records: DataFrame, with_language_values: bool = False) -> DataFrame:
+def clean_films(records: DataFrame, with_language_values: bool = False, on_invalid: str = "null") -> DataFrame:
     """Raw records to one typed row per film id.
 
+    A figure or date that is found but not valid ("$1.234.567", "February 31,
+    1990") gives null, or fails the job with ``on_invalid="raise"``.
+
     Three projections: raw texts and lists, then the matched figures, then
     the typed values; each regex runs once per value.  With
     ``with_language_values`` two more columns keep the merged 'Language'
@@ -73,6 +77,8 @@ def clean_films(records: DataFrame, with_language_values: bool = False) -> DataF
         TX.budget_match(F.col("_budget")).alias("_budget_m"),
         TX.release_date_match(F.col("_released")).alias("_date_m"),
     )
+    if on_invalid == "raise":
+        matched = matched.where(_invalid_value_check().isNull())
     return matched.select(
         "rec_pos", "imdb_id", "url", "title", "imdb_link",
         TX.money_from_match(F.col("_box_m")).alias("box_office"),
@@ -84,6 +90,59 @@ def clean_films(records: DataFrame, with_language_values: bool = False) -> DataF
     )
 
 
+def _invalid_value_check() -> Column:
+    """Null for a row whose matched figures and date are valid; raises when one is not."""
+    found = {"_box_m": TX.money_from_match, "_budget_m": TX.money_from_match, "_date_m": TX.date_from_match}
+    bad = F.coalesce(*[F.when(F.col(c).isNotNull() & convert(F.col(c)).isNull(), F.col(c)) for c, convert in found.items()])
+    return F.when(bad.isNotNull(), F.raise_error(F.concat(F.lit("invalid value in infobox record: "), bad)))
+
+
+def value_report(records: DataFrame) -> DataFrame:
+    """How the money and date texts of the film records convert: one row per field.
+
+    ``texts`` counts the non-null texts; ``parsed`` those that give a value,
+    ``unrecognised`` those in which no known format is found and ``invalid``
+    those with a match that is no valid number or date.
+    """
+    merged = fold_and_merge(dedupe_films(records))
+    fields = {"box_office": ("Box office", TX.box_office_match, TX.money_from_match),
+              "budget": ("Budget", TX.budget_match, TX.money_from_match),
+              "release_date": ("Release date", TX.release_date_match, TX.date_from_match)}
+    texts = merged.select(*[V.key_text("rec", key).alias(name) for name, (key, _, _) in fields.items()])
+    found = texts.select("*", *[match(F.col(name)).alias(f"{name}_m") for name, (_, match, _) in fields.items()])
+    values = found.select("*", *[convert(F.col(f"{name}_m")).alias(f"{name}_v") for name, (_, _, convert) in fields.items()])
+
+    def counts(name: str) -> dict[str, Column]:
+        text, match, value = F.col(name), F.col(f"{name}_m"), F.col(f"{name}_v")
+        return {"texts": F.count(text), "parsed": F.count(value),
+                "unrecognised": F.count_if(text.isNotNull() & match.isNull()),
+                "invalid": F.count_if(match.isNotNull() & value.isNull())}
+
+    return PR.summarise_fields(values, {name: counts(name) for name in fields})
+
+
+class InvalidValues(ValueError):
+    """Money or date texts hold invalid values; ``report`` has the rows of ``value_report``."""
+
+    def __init__(self, report: list[Row]):
+        super().__init__("invalid infobox values: " + ", ".join(f"{r.field} {r.invalid} of {r.texts}" for r in report))
+        self.report = report
+
+
+def check_values(records: DataFrame, store: TS.TableStore, accept_invalid: bool = False) -> DataFrame:
+    """Write ``value_report`` to table ``infobox_value_report``, then fail when a value is invalid.
+
+    With ``accept_invalid`` invalid values are reported only.  Unrecognised
+    texts never fail the job.  Returns the written report.
+    """
+    TS.replace(value_report(records), store, "infobox_value_report")
+    report = TS.read(records.sparkSession, store, "infobox_value_report")
+    rows = report.collect()
+    if not accept_invalid and any(r.invalid for r in rows):
+        raise InvalidValues(rows)
+    return report
+
+
 def _language_forms(wanted: bool) -> list:
     if not wanted:
         return []
@@ -260,11 +319,8 @@ def money_format_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many box-office and budget texts match each known money format."""
     records = FM.read_infobox(spark, tables_dir)
     merged = fold_and_merge(dedupe_films(records))
-    values = merged.select(F.explode(F.array(
-        F.struct(F.lit("box_office").alias("field"), V.key_text("rec", "Box office").alias("value")),
-        F.struct(F.lit("budget").alias("field"), V.key_text("rec", "Budget").alias("value")),
-    )).alias("e")).select("e.*").where(F.col("value").isNotNull())
-    return PR.pattern_coverage(values, "field", "value",
+    values = merged.select(V.key_text("rec", "Box office").alias("box_office"), V.key_text("rec", "Budget").alias("budget"))
+    return PR.pattern_coverage(values, ["box_office", "budget"],
                                {"form_one": TX.MONEY_COVERAGE_ONE, "form_two": TX.MONEY_COVERAGE_TWO})
 
 
@@ -298,6 +354,16 @@ def unparsed_running_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return values.where(~F.col("value").rlike(r"(?iUd)^\d*\s*m"))
 
 
+def validate_infobox_values(spark: SparkSession, tables_dir: str, accept_invalid: bool = False) -> DataFrame:
+    """Report how money and date texts convert; fail on malformed amounts and impossible dates."""
+    return check_values(FM.read_infobox(spark, tables_dir), TS.run_store(spark, "value_report"), accept_invalid)
+
+
+def infobox_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How money and date texts convert, in a run that accepts invalid values."""
+    return validate_infobox_values(spark, tables_dir, accept_invalid=True)
+
+
 def infobox_record_slice(spark: SparkSession, tables_dir: str, start: int = 3600, n: int = 5,
                          descending: bool = False) -> DataFrame:
     """Raw records at source ranks ``start`` .. ``start + n - 1``."""

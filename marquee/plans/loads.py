@@ -25,9 +25,12 @@ from marquee.sources import tables as TS
 BATCH_ROWS = 1_000_000
 
 
-def build_movies(records: DataFrame, metadata: DataFrame) -> DataFrame:
-    """The reconciled movies table from raw records and raw (text) metadata."""
-    return MV.reconcile(MV.join_films(IB.clean_films(records), MD.clean(metadata)))
+def build_movies(records: DataFrame, metadata: DataFrame, on_invalid: str = "null") -> DataFrame:
+    """The reconciled movies table from raw records and raw (text) metadata.
+
+    ``on_invalid="raise"`` fails on malformed amounts and impossible dates in the records.
+    """
+    return MV.reconcile(MV.join_films(IB.clean_films(records, on_invalid=on_invalid), MD.clean(metadata)))
 
 
 def reload_ratings(ratings: DataFrame, store: TS.TableStore, name: str = "ratings",
@@ -39,7 +42,7 @@ def reload_ratings(ratings: DataFrame, store: TS.TableStore, name: str = "rating
 
 
 def load_catalog(records: DataFrame, metadata: DataFrame, ratings: DataFrame,
-                 store: TS.TableStore, batch_rows: int = BATCH_ROWS) -> DataFrame:
+                 store: TS.TableStore, batch_rows: int = BATCH_ROWS, on_invalid: str = "null") -> DataFrame:
     """Replace ``movies``, reload ``ratings``; return the audit (one row per load).
 
     The ratings are loaded, and both loads recorded, even when ``movies``
@@ -47,7 +50,7 @@ def load_catalog(records: DataFrame, metadata: DataFrame, ratings: DataFrame,
     """
     spark = ratings.sparkSession
     TS.prepare(spark, store)
-    audit = [TS.audited("movies", build_movies(records, metadata),
+    audit = [TS.audited("movies", build_movies(records, metadata, on_invalid),
                         lambda df: TS.replace(df, store, "movies"))]
     audit.append(TS.audited("ratings", ratings, lambda df: reload_ratings(df, store, "ratings", batch_rows)))
     report = TS.audit_frame(spark, audit)
@@ -60,14 +63,15 @@ def load_catalog(records: DataFrame, metadata: DataFrame, ratings: DataFrame,
 
 def load_catalog_files(spark: SparkSession, infobox_path: str, metadata_path: str, ratings_path: str,
                        store: TS.TableStore, batch_rows: int = BATCH_ROWS,
-                       infobox_json_lines: bool = True, na_tokens: Sequence[str] = ()) -> DataFrame:
+                       infobox_json_lines: bool = True, na_tokens: Sequence[str] = (),
+                       on_invalid: str = "null") -> DataFrame:
     """``load_catalog`` from the raw files: infobox JSON (Lines, or arrays),
     metadata CSV read as text (``na_tokens`` as null), ratings CSV read with a fixed schema."""
     records = (REC.read_json_lines(spark, infobox_path) if infobox_json_lines
                else REC.read_json_array_files(spark, infobox_path))
     metadata = CSV.read_csv_text(spark, metadata_path, na_tokens)
     ratings = CSV.read_csv_typed(spark, ratings_path, FM.RATINGS_SCHEMA)
-    return load_catalog(records, metadata, ratings, store, batch_rows)
+    return load_catalog(records, metadata, ratings, store, batch_rows, on_invalid)
 
 
 # ---------------------------------------------------------------------------

@@ -75,6 +75,23 @@ def with_rating_counts(movies: DataFrame, ratings: DataFrame, movie_key: str = "
     return attach_counts(movies, RT.count_pivot(keyed, null_when_absent=False), movie_key)
 
 
+def with_linked_rating_counts(movies: DataFrame, ratings: DataFrame, links: DataFrame, movie_key: str = "imdb_id",
+                              rating_key: str = "movieId") -> DataFrame:
+    """``with_rating_counts`` for a log that numbers films in its own way.
+
+    ``links`` ties the log's ``rating_key`` to the movies' ``movie_key``.  The
+    log is reduced to one row per number before it meets the links; several
+    numbers of one film add up, and a number linked to several films counts
+    for each.  Null keys link to nothing.
+    """
+    keyed = ratings.select("userId", F.col(rating_key).alias("movieId"), "rating")
+    pairs = (links.select(F.col(rating_key).alias("movieId"), F.col(movie_key).alias("_film"))
+             .where("movieId is not null and _film is not null").distinct())
+    counts = (RT.count_pivot(keyed, null_when_absent=False).join(pairs, "movieId").groupBy("_film")
+              .agg(*[F.sum(c).cast("bigint").alias(c) for c in RT.rating_count_columns()]))
+    return attach_counts(movies, counts.withColumnRenamed("_film", "movieId"), movie_key)
+
+
 def attach_counts(movies: DataFrame, counts: DataFrame, movie_key: str = "kaggle_id") -> DataFrame:
     """Join the count columns of ``rating_count_columns``, one row per ``movieId``, to the movies."""
     cols = RT.rating_count_columns()

@@ -92,23 +92,31 @@ def read_json_lines(spark: SparkSession, path: str, skip_damaged: bool = False)
     that is not an object fails the job; with ``skip_damaged`` it is left out
     and its position stays unused (``damaged_json`` counts such lines).
     """
-    lines = (spark.read.text(path)
-             .where(F.trim("value") != "")
-             .select(F.col("_metadata.file_path").alias("_file"),
-                     F.col("_metadata.file_block_start").alias("_block"),
-                     F.monotonically_increasing_id().alias("_mid"),
-                     F.col("value")))
+    record = F.from_json("value", RECORD_MAP)
+    records = numbered_lines(spark.read.text(path).where(F.trim("value") != "")).select(
+        "rec_pos", settle(record if skip_damaged else _or_fail(record, F.col("_file"))).alias("rec"))
+    return records.where(F.col("rec").isNotNull()) if skip_damaged else records
+
+
+def numbered_lines(texts: DataFrame) -> DataFrame:
+    """``(rec_pos, _file, value)``: the lines of text files numbered from 0 in source order."""
+    lines = texts.select(F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+                         F.monotonically_increasing_id().alias("_mid"), "value")
     unit = ["_file", "_block"]
     splits = lines.groupBy(*unit).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     offsets = splits.select(
         *unit, "_first",
         F.coalesce(F.sum("_n").over(Window.orderBy(*unit).rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
-    record = F.from_json("value", RECORD_MAP)
-    records = (lines.join(F.broadcast(offsets), unit)
-               .select((F.col("_offset") + F.col("_mid") - F.col("_first")).alias("rec_pos"),
-                       settle(record if skip_damaged else _or_fail(record, F.col("_file"))).alias("rec")))
-    return records.where(F.col("rec").isNotNull()) if skip_damaged else records
+    return lines.join(F.broadcast(offsets), unit).select(
+        (F.col("_offset") + F.col("_mid") - F.col("_first")).alias("rec_pos"), "_file", "value")
+
+
+def is_record(text: Column) -> Column:
+    """True when ``text`` is one whole JSON object, with nothing after it."""
+    # An object appended to a one-element list is only read as the second one when the text before it is whole.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{RECORD_MAP}>")
+    return F.coalesce((F.size(listed) == 2) & F.get(listed, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def damaged_json(spark: SparkSession, path: str, arrays: bool = False) -> DataFrame:
