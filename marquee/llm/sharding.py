@@ -59,7 +59,7 @@ def shuffle_into_shards(docs: DataFrame, folder: str, shards: int = SHARDS, seed
     starts = counts.select("_bucket", before.alias("_start"))
 
     scattered = (rows.select(place.alias("_bucket"), F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("_row"))
-                 .repartition(shards * buckets, "_bucket").sortWithinPartitions("_bucket", F.col("_row")[id_col]))
+                 .repartitionById(shards * buckets, "_bucket").sortWithinPartitions("_bucket", F.col("_row")[id_col]))
     shuffled = (scattered.groupBy("_bucket").agg(F.collect_list("_row").alias("_rows"))
                 .join(starts, "_bucket").select("_bucket", "_start", F.posexplode(F.shuffle("_rows", seed)).alias("_at", "_row")))
     (shuffled.select("_row.*", (F.col("_start") + F.col("_at")).alias("slot"), shard.alias("shard"))
