@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from marquee.session import ensure_checkpoint_dir
+
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """One row per ``keys``: the row with the smallest ``order`` (which must be unique).
@@ -115,6 +117,22 @@ def row_counts(named: Mapping[str, DataFrame], name_col: str = "stage",
     return out
 
 
+def number_keys(keys: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: whole numbers from 0 without gaps, one for each row, in no special order.
+
+    Rows are numbered where they lie; only the row counts of the partitions
+    are brought together.  A checkpoint keeps the numbers the same when a part is computed again.
+    """
+    ensure_checkpoint_dir(keys.sparkSession)
+    rows = keys.withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_at", 33)
+    counts = rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")
+    starts = counts.select("_part", (before - F.shiftleft("_part", 33)).alias("_shift"))
+    return (rows.join(F.broadcast(starts), part == F.col("_part"))
+            .withColumn(name, (F.col("_at") + F.col("_shift")).cast("int")).drop("_at", "_part", "_shift"))
+
+
 def filter_flag(df: DataFrame, col: str, keep: str) -> DataFrame:
     """Rows whose ``col`` is exactly ``keep`` (case and spaces matter), without ``col``.
 
