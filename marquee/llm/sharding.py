@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from marquee.llm.lookup import broadcast_if_small, settle
 from marquee.session import fresh_folder
 
 SHARDS = 8
@@ -56,12 +57,12 @@ def shuffle_into_shards(docs: DataFrame, folder: str, shards: int = SHARDS, seed
     counts = rows.groupBy(place.alias("_bucket")).agg(F.count(F.lit(1)).alias("_rows"))
     shard = F.floor(F.col("_bucket") / buckets).cast("int")
     before = F.sum("_rows").over(Window.partitionBy(shard).orderBy("_bucket")) - F.col("_rows")
-    starts = counts.select("_bucket", before.alias("_start"))
+    starts = settle(counts.select("_bucket", before.alias("_start")), "shard-starts")
 
     scattered = (rows.select(place.alias("_bucket"), F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("_row"))
                  .repartitionById(shards * buckets, "_bucket").sortWithinPartitions("_bucket", F.col("_row")[id_col]))
     shuffled = (scattered.groupBy("_bucket").agg(F.collect_list("_row").alias("_rows"))
-                .join(starts, "_bucket").select("_bucket", "_start", F.posexplode(F.shuffle("_rows", seed)).alias("_at", "_row")))
+                .join(broadcast_if_small(starts), "_bucket").select("_bucket", "_start", F.posexplode(F.shuffle("_rows", seed)).alias("_at", "_row")))
     (shuffled.select("_row.*", (F.col("_start") + F.col("_at")).alias("slot"), shard.alias("shard"))
      .write.partitionBy("shard").parquet(folder))
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in rows.schema)}, slot long, shard int"
