@@ -16,14 +16,14 @@ import argparse
 import inspect
 
 from marquee.plans import (attributes, infobox, loads, matching, metadata, movies, people, ratings, recommendations,
-                           resumable, revenue)
+                           resumable, revenue, similar)
 from marquee.session import build_session
 from marquee.sources import tables
 from marquee.streaming import ratings as stream_ratings
 from marquee.streaming import records as stream_records
 
-_MODULES = (infobox, metadata, ratings, movies, matching, attributes, people, recommendations, revenue, loads, resumable,
-             stream_ratings, stream_records)
+_MODULES = (infobox, metadata, ratings, movies, matching, attributes, people, recommendations, revenue, similar, loads,
+            resumable, stream_ratings, stream_records)
 
 
 def jobs() -> dict:

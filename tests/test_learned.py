@@ -9,6 +9,7 @@ from marquee.plans import movies as MV
 from marquee.plans import ratings as RT
 from marquee.plans import recommendations as RC
 from marquee.plans import revenue as RV
+from marquee.plans import similar as SM
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +69,13 @@ def test_revenue_estimates(spark, data_root):
     assert {r.kaggle_id: r.predicted_revenue for r in RV.estimate_unknown(RV.film_facts(changed)).collect()} == pytest.approx(found)
     assert RV.estimate_unknown(films.where("known is null")).count() == 0
     assert RV.estimate_unknown(films.where("known is null").limit(3).union(films.where("known is not null").limit(1))).count() == 3
+
+
+def test_similar_films_do_not_depend_on_the_pieces(ratings, monkeypatch):
+    whole = sorted(SM.most_similar(ratings).collect())
+    monkeypatch.setattr(SM, "FILM_BLOCK", 300)
+    monkeypatch.setattr(SM, "SLICE_RATINGS", 20_000)
+    monkeypatch.setattr(SM, "BROADCAST_FILMS", 0)
+    monkeypatch.setattr(SM, "_HELD", 1000)
+    assert whole and sorted(SM.most_similar(ratings).collect()) == whole
+    assert SM.most_similar(ratings.limit(0)).count() == 0
