@@ -10,17 +10,19 @@ anchors that occur in several documents matter; a bit filter of fixed size
 tells a second scan which runs to send on.  A full filter lets more runs pass
 and loses none.
 
-*Suffix order.*  Runs with the same anchor meet in one bucket.  Their suffixes
-are sorted by their first ``LENGTH`` bytes, ties by document.  In that order a
-window's longest previous factor reaches the full length just when an entry of
-an earlier document stands before it among its equals.
+*Longest previous factors.*  Runs with the same anchor meet in one bucket, and
+their suffixes are put in order.  Of all suffixes of earlier documents, the
+nearest one before a suffix and the nearest one after it share the longest
+prefix with it: its longest previous factor.  Factors are followed up to
+``LENGTH`` bytes; a window whose factor gets there is a later copy.
 
-Anchors with more runs than a thousandth of the documents (and 50,000) would
-make a bucket grow with the corpus.  Their windows are grouped by hash instead.
+Very frequent anchors would make a bucket grow with the corpus.  Their windows
+are grouped by hash instead.
 
 Whole copies of a text are set aside first.  Ids are whole numbers; rows with a
-null id are returned as they are, and rows that share an id do not remove
-anything from each other.  Null texts are empty.
+null id are returned as they are.  Rows that share an id do not remove anything
+from each other, and each is cut by what its own text repeats.  Null texts are
+empty.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.lookup import broadcast_if_small, settle
@@ -43,9 +45,11 @@ _GRAM = 16
 _SLICE = 1 << 20
 #: Bits of the filter of shared anchors: 16 MB.
 FILTER_BITS = 1 << 27
-#: Runs that an anchor must have before its windows are grouped by hash, as a share of all documents and at least;
-#: fewer take a few megabytes of one bucket.
-HOT_SHARE, HOT_LEAST = 0.001, 50_000
+#: Bytes of text for each bucket of runs; the runs of a bucket take about four times as much.
+BUCKET_TEXT = 2 << 20
+#: Runs that an anchor must have before its windows are grouped by hash; fewer take a few megabytes of one bucket.
+#: The bound rises where more than ``MOST_HOT`` anchors could reach it, as every task gets their list.
+HOT_LEAST, MOST_HOT = 50_000, 1_000_000
 
 
 def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,7 +86,7 @@ def _run_sender(shared):
     """Texts of the runs whose anchor is in the filter; windows' hashes for hot anchors."""
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, hot = shared.value
-        names = ["_id", "anchor", "start", "run", "window"]
+        names = ["_id", "_key", "anchor", "start", "run", "window"]
         for piece, data, offsets in text_slices(batches, "_text", _SLICE):
             anchors, first, last = anchor_runs(data, offsets)
             place = anchors % FILTER_BITS
@@ -94,7 +98,7 @@ def _run_sender(shared):
             rows = np.searchsorted(offsets, first_, "right") - 1
             runs = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [
                 None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int64)), pa.py_buffer(runs)]).cast(pa.binary())
-            yield pa.RecordBatch.from_arrays([piece.column("_id").take(pa.array(rows)), pa.array(anchors_),
+            yield pa.RecordBatch.from_arrays([*(piece.column(c).take(pa.array(rows)) for c in names[:2]), pa.array(anchors_),
                                               pa.array(first_ - offsets[rows]), runs, pa.nulls(len(rows), pa.int64())], names)
             if split.any():
                 counts = (last - first + 1)[split]
@@ -102,7 +106,7 @@ def _run_sender(shared):
                 hashes = span_hashes(span_sums(data, fold_case=False), starts, starts + LENGTH)
                 rows = np.searchsorted(offsets, starts, "right") - 1
                 yield pa.RecordBatch.from_arrays([
-                    piece.column("_id").take(pa.array(rows)), pa.nulls(len(rows), pa.int64()),
+                    *(piece.column(c).take(pa.array(rows)) for c in names[:2]), pa.nulls(len(rows), pa.int64()),
                     pa.array(starts - offsets[rows]), pa.nulls(len(rows), pa.binary()), pa.array(hashes.view(np.int64))], names)
     return send
 
@@ -121,6 +125,32 @@ def suffix_ranks(text: np.ndarray) -> np.ndarray:
     return ranks
 
 
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """For each entry, the place of the nearest smaller one before it, or -1.
+
+    Works on all entries at once over a pyramid of pairwise minima: up until a
+    part on the left holds a smaller value, then down to its last such entry.
+    """
+    levels = [values]
+    while len(levels[-1]) > 1:
+        low = levels[-1]
+        pairs = low[:len(low) // 2 * 2].reshape(-1, 2).min(axis=1)
+        levels.append(np.append(pairs, low[-1]) if len(low) % 2 else pairs)
+    open_, node, turned = np.arange(len(values)), np.arange(len(values)), []
+    for low in levels:
+        turns = (node & 1 == 1) & (low[node - 1] < values[open_])
+        turned.append((open_[turns], node[turns] - 1))
+        open_, node = open_[~turns], node[~turns] >> 1
+    found = np.full(len(values), -1)
+    entries = places = np.zeros(0, np.int64)
+    for low, (more, parts) in zip(levels[::-1], turned[::-1], strict=True):
+        places = 2 * places + 1  # the later half, unless it has no smaller value
+        places -= (places >= len(low)) | (low[np.minimum(places, len(low) - 1)] >= values[entries])
+        entries, places = np.concatenate([entries, more]), np.concatenate([places, parts])
+    found[entries] = places
+    return found
+
+
 def earlier_windows(runs: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
     """For each run, which of its windows also start in a run with a smaller id."""
     sizes = np.array([len(r) for r in runs])
@@ -129,26 +159,29 @@ def earlier_windows(runs: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
     counts = sizes - LENGTH + 1
     closing = np.cumsum(counts)
     windows = np.repeat(begin - closing + counts, counts) + np.arange(counts.sum())
-    ranks, owners = ranks[windows], np.repeat(ids, counts)
-    order = np.lexsort((owners, ranks))
-    head = np.concatenate([[True], ranks[order][1:] != ranks[order][:-1]])
-    smallest = owners[order][np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
+    ranks = ranks[windows]
+    order = np.argsort(ranks)
+    ranks, owners = ranks[order], np.repeat(ids, counts)[order]
+    before, after = previous_smaller(owners), len(order) - 1 - previous_smaller(owners[::-1])[::-1]
+    # Suffixes of equal rank share LENGTH bytes, so equality tells whether the longest previous factor gets there.
+    full = (before >= 0) & (ranks[before] == ranks)
+    full |= (after < len(order)) & (ranks[np.minimum(after, len(order) - 1)] == ranks)
     found = np.zeros(len(order), bool)
-    found[order] = smallest < owners[order]
+    found[order] = full
     return np.split(found, closing[:-1])
 
 
 def _bucket(table: pa.Table) -> pa.Table:
     """Spans of one bucket's runs that an earlier document has."""
     table = table.sort_by([("anchor", "ascending"), ("_id", "ascending")])
-    ids, anchors, starts = (table[c].to_numpy() for c in ("_id", "anchor", "start"))
+    ids, keys, anchors, starts = (table[c].to_numpy() for c in ("_id", "_key", "anchor", "start"))
     runs = table["run"].to_pylist()
     firsts: dict[bytes, int] = {}
     spans, fresh = [], []
     for n, run in enumerate(runs):  # a run that an earlier document has as a whole needs no sorting
         holder = firsts.setdefault(run, n)
         if ids[holder] < ids[n]:
-            spans.append((ids[n], starts[n], starts[n] + len(run)))
+            spans.append((ids[n], keys[n], starts[n], starts[n] + len(run)))
         elif holder == n:
             fresh.append(n)
     fresh = np.array(fresh, np.int64)
@@ -158,13 +191,13 @@ def _bucket(table: pa.Table) -> pa.Table:
         twins: dict[tuple, list[int]] = {}
         for n, found in zip(fresh, earlier_windows([runs[n] for n in fresh], ids[fresh]), strict=True):
             edges = np.flatnonzero(np.diff(np.concatenate([[0], found, [0]])))
-            spans += [(ids[n], starts[n] + a, starts[n] + b - 1 + LENGTH) for a, b in edges.reshape(-1, 2)]
+            spans += [(ids[n], keys[n], starts[n] + a, starts[n] + b - 1 + LENGTH) for a, b in edges.reshape(-1, 2)]
             twins[(ids[n], runs[n])] = edges
         for n, run in enumerate(runs):  # the same run again in the same document
             if firsts[run] != n and ids[firsts[run]] == ids[n] and (ids[n], run) in twins:
-                spans += [(ids[n], starts[n] + a, starts[n] + b - 1 + LENGTH) for a, b in twins[(ids[n], run)].reshape(-1, 2)]
-    columns = np.array(spans, np.int64).reshape(-1, 3).T
-    return pa.table([pa.array(c) for c in columns], names=["_id", "start", "end"])
+                spans += [(ids[n], keys[n], starts[n] + a, starts[n] + b - 1 + LENGTH) for a, b in twins[(ids[n], run)].reshape(-1, 2)]
+    columns = np.array(spans, np.int64).reshape(-1, 4).T
+    return pa.table([pa.array(c) for c in columns], names=["_id", "_key", "start", "end"])
 
 
 def merged_spans(spans: np.ndarray) -> np.ndarray:
@@ -179,22 +212,31 @@ def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lists = [merged_spans(np.stack([np.array(a), np.array(b)], 1)).ravel().tolist()
                  for a, b in zip(batch.column("starts").to_pylist(), batch.column("ends").to_pylist(), strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column("_id"), pa.array(lists, pa.list_(pa.int64()))], ["_id", "spans"])
+        yield pa.RecordBatch.from_arrays([batch.column("_id"), batch.column("_key"), pa.array(lists, pa.list_(pa.int64()))],
+                                         ["_id", "_key", "spans"])
+
+
+def _text_key(text_col: str) -> Column:
+    """Tells texts under one id apart."""
+    return F.xxhash64(F.coalesce(text_col, F.lit("")))
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(_id, spans)`` for documents with repeated passages: byte positions ``start, end, start, end ...``.
+    """``(_id, _key, spans)`` for documents with repeated passages: byte positions ``start, end, start, end ...``.
 
     A document that is a whole copy of an earlier one has the span ``0, -1``.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     texts = (docs.where(F.col(id_col).isNotNull())
-             .select(F.col(id_col).cast("long").alias("_id"), F.coalesce(text_col, F.lit("")).alias("_text")))
-    keys = texts.select("_id", F.sha2(F.encode("_text", "UTF-8"), 256).alias("key")).checkpoint()
+             .select(F.col(id_col).cast("long").alias("_id"), _text_key(text_col).alias("_key"),
+                     F.coalesce(text_col, F.lit("")).alias("_text")))
+    keys = texts.select("_id", "_key", F.octet_length("_text").alias("size"),
+                        F.sha2(F.encode("_text", "UTF-8"), 256).alias("key")).checkpoint()
+    buckets = 1 + (keys.agg(F.sum("size")).first()[0] or 0) // BUCKET_TEXT
     firsts = keys.groupBy("key").agg(F.min("_id").alias("first"))
-    copies = keys.join(firsts, "key").where("_id > first").select("_id").distinct().checkpoint()
-    texts = texts.join(broadcast_if_small(copies), "_id", "left_anti")
+    copies = keys.join(firsts, "key").where("_id > first").select("_id", "_key").distinct().checkpoint()
+    texts = texts.join(broadcast_if_small(copies), ["_id", "_key"], "left_anti")
 
     anchors = (texts.mapInArrow(_anchors, "anchor long, _id long").groupBy("anchor")
                .agg(F.min("_id").alias("low"), F.max("_id").alias("high"), F.count("*").alias("runs")).where("low < high"))
@@ -205,22 +247,21 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
     for block, part in zip(blocks["block"].to_pylist(), blocks["bits"].to_pylist(), strict=True):
         bits[block - 1] = np.frombuffer(part, np.uint8)
-    least = max(HOT_LEAST, int(keys.count() * HOT_SHARE))
+    least = max(HOT_LEAST, (anchors.agg(F.sum("runs")).first()[0] or 0) // MOST_HOT)
     hot = anchors.where(F.col("runs") >= least).select("anchor").toArrow()["anchor"].to_numpy()
     shared = spark.sparkContext.broadcast((bits.ravel(), hot))
 
-    sent = texts.mapInArrow(_run_sender(shared), "_id long, anchor long, start long, run binary, window long")
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sent = texts.mapInArrow(_run_sender(shared), "_id long, _key long, anchor long, start long, run binary, window long")
     spans = (sent.where("run is not null").groupBy(F.pmod("anchor", F.lit(buckets)))
-             .applyInArrow(_bucket, "_id long, start long, end long"))
+             .applyInArrow(_bucket, "_id long, _key long, start long, end long"))
     if len(hot):
-        windows = sent.where("window is not null").select("_id", "start", "window")
+        windows = sent.where("window is not null").select("_id", "_key", "start", "window")
         smallest = windows.groupBy("window").agg(F.min("_id").alias("first"))
         spans = spans.unionByName(windows.join(smallest, "window").where("_id > first")
-                                  .select("_id", "start", (F.col("start") + LENGTH).alias("end")))
-    merged = (spans.groupBy("_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-              .mapInArrow(_merge, "_id long, spans array<long>"))
-    return merged.unionByName(copies.select("_id", F.array(F.lit(0), F.lit(-1)).cast("array<long>").alias("spans"))).checkpoint()
+                                  .select("_id", "_key", "start", (F.col("start") + LENGTH).alias("end")))
+    merged = (spans.groupBy("_id", "_key").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+              .mapInArrow(_merge, "_id long, _key long, spans array<long>"))
+    return merged.unionByName(copies.select("_id", "_key", F.array(F.lit(0), F.lit(-1)).cast("array<long>").alias("spans"))).checkpoint()
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,10 +286,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     A cut may fall inside a character; decode ``kept`` with replacement.
     """
-    spans = repeated_spans(docs, id_col, text_col).withColumnRenamed("_id", "_span_id")
+    spans = repeated_spans(docs, id_col, text_col).withColumnsRenamed({"_id": "_span_id", "_key": "_span_key"})
     kind = docs.schema[id_col].dataType.simpleString()
+    same = (F.col("_id").cast("long") == F.col("_span_id")) & (_text_key("_text") == F.col("_span_key"))
     return (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-            .join(broadcast_if_small(spans), F.col("_id").cast("long") == F.col("_span_id"), "left").drop("_span_id")
+            .join(broadcast_if_small(spans), same, "left").drop("_span_id", "_span_key")
             .mapInArrow(_cut, f"_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
             .withColumnRenamed("_id", id_col))
 

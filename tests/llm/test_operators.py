@@ -74,6 +74,24 @@ def test_repeated_passages(docs, texts):
     assert got == expected
 
 
+def test_repeated_passages_of_rows_that_share_an_id(spark):
+    """A row is cut by what its own text repeats, whatever else stands under its id."""
+    passage, own, other = ("".join(chr(97 + (n * k + n // 26) % 26) for n in range(120)) for k in (3, 7, 11))
+    rows = [(1, passage), (2, passage), (2, own), (2, own), (2, other + passage), (2, own + other), (None, passage), (3, None)]
+    found = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in found) == sorted(
+        [(1, passage), (2, ""), (2, own), (2, own), (2, other), (2, own + other), (0, passage), (3, "")])
+
+
+def test_previous_smaller():
+    rng = random.Random(3)
+    for size in [0, 1, 2, 3, 7, 8, 9, 100, 257]:
+        for most in (1, 3, 1000):
+            values = [rng.randint(0, most) for _ in range(size)]
+            want = [max((k for k in range(n) if values[k] < values[n]), default=-1) for n in range(size)]
+            assert repeated_passages.previous_smaller(np.array(values, np.int64)).tolist() == want
+
+
 def test_fuzzy_passages(docs):
     found = {r._id: r.passages for r in fuzzy_passages.find_fuzzy_passages(docs).collect()}
     assert any(p.source_id == 9 and p.matches >= 60 for p in found[10])
