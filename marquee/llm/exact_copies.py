@@ -3,10 +3,10 @@
 The first pass hashes every text and records which bits of a fixed-size filter
 are hit by more than one row.  A row of the second pass can only have a copy
 when all its bits were hit twice, so only such rows are shuffled and grouped;
-all others go straight to the output.  The filter never misses a copy.  Its
-size is fixed by ``filter_words`` whatever the input, so it can be broadcast;
-when a corpus outgrows it, more rows are grouped than need be and the result
-stays the same.
+all others go straight to the output.  The filter never misses a copy.  It
+grows with the number of rows up to a size that can still be broadcast; when a
+corpus outgrows that, more rows are grouped than need be and the result stays
+the same.
 
 Texts are equal when they are identical after every run of white space is
 replaced by one space.  A null text counts as empty.  Of equal texts the row
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from marquee.session import ensure_checkpoint_dir
 
-#: 64-bit words in the filter: 64 million bits, at most about 32 MB as a broadcast table.
-FILTER_WORDS = 1 << 20
+#: 64-bit words in the filter, at least and at most.  As a broadcast table a word takes about 32 bytes.
+LEAST_WORDS, MOST_WORDS = 1 << 20, 1 << 23
 
 
 def normalised_text(text: str | Column) -> Column:
@@ -35,6 +35,14 @@ def text_key(text: str | Column) -> Column:
     return F.sha2(F.encode(normalised_text(text), "UTF-8"), 256)
 
 
+def filter_size(rows: int) -> int:
+    """Words for a filter over so many rows: a power of two with eight bits or more for each, within the bounds.
+
+    At eight bits, fewer than one in a thousand rows without a copy is grouped.
+    """
+    return min(MOST_WORDS, max(LEAST_WORDS, 1 << max(0, -(-rows // 8) - 1).bit_length()))
+
+
 def _filter_word(key: str, filter_words: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(filter_words))
 
@@ -45,7 +53,7 @@ def _filter_bits(key: str) -> list[Column]:
     return [F.shiftrightunsigned(spread, 58).cast("int"), F.shiftrightunsigned(spread, 40).bitwiseAND(63).cast("int")]
 
 
-def repeated_bits(keys: DataFrame, key: str, filter_words: int = FILTER_WORDS) -> DataFrame:
+def repeated_bits(keys: DataFrame, key: str, filter_words: int) -> DataFrame:
     """First pass: ``(word, bits)`` with the filter bits that more than one row sets."""
     hits = (keys.select(_filter_word(key, filter_words).alias("word"),
                         F.explode(F.array_distinct(F.array(*_filter_bits(key)))).alias("bit"))
@@ -54,8 +62,7 @@ def repeated_bits(keys: DataFrame, key: str, filter_words: int = FILTER_WORDS) -
             .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")))
 
 
-def flag_possible_copies(rows: DataFrame, key: str, bits: DataFrame, flag: str,
-                         filter_words: int = FILTER_WORDS) -> DataFrame:
+def flag_possible_copies(rows: DataFrame, key: str, bits: DataFrame, flag: str, filter_words: int) -> DataFrame:
     """Second pass: add ``flag``, false for rows that certainly have no copy."""
     mask = F.lit(0).cast("long")
     for bit in _filter_bits(key):
@@ -68,7 +75,7 @@ def flag_possible_copies(rows: DataFrame, key: str, bits: DataFrame, flag: str,
 
 
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                filter_words: int = FILTER_WORDS) -> DataFrame:
+                filter_words: int | None = None) -> DataFrame:
     """One row per input row: id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     ``keep_id`` is the id of the row that stays for this text.  Rows repeated
@@ -77,6 +84,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     ensure_checkpoint_dir(docs.sparkSession)
     keys = docs.select(F.col(id_col).alias("_id"), text_key(text_col).alias("text_sha256")).checkpoint()
+    filter_words = filter_words or filter_size(keys.count())
     flagged = flag_possible_copies(keys, "text_sha256", repeated_bits(keys, "text_sha256", filter_words),
                                    "_maybe", filter_words)
     alone = flagged.where(~F.col("_maybe")).withColumns({"keep_id": F.col("_id"), "group_size": F.lit(1).cast("long")})
@@ -88,9 +96,10 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                filter_words: int = FILTER_WORDS) -> DataFrame:
+                filter_words: int | None = None) -> DataFrame:
     """The input without its copies: all columns, one row for each different text."""
     ensure_checkpoint_dir(docs.sparkSession)
+    filter_words = filter_words or filter_size(docs.count())
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
     rows = rows.withColumn("_key", text_key(F.col("_row")[text_col]))
     bits = repeated_bits(rows.select("_key"), "_key", filter_words).checkpoint()

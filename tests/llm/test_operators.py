@@ -47,6 +47,12 @@ def test_exact_copies(docs, texts):
     assert kept.count() == exact_copies.drop_copies(docs.union(docs), filter_words=1).count() == len(set(keys))
 
 
+def test_the_filter_grows_with_the_rows():
+    least, most = exact_copies.LEAST_WORDS, exact_copies.MOST_WORDS
+    assert [exact_copies.filter_size(n) for n in (0, 1, 8 * least, 8 * least + 1, 16 * least, 10**12)] == [
+        least, least, least, 2 * least, 2 * least, most]
+
+
 def test_near_copies(docs, texts):
     sets = []
     for t in texts:
