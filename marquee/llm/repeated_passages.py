@@ -224,7 +224,8 @@ def _text_key(text_col: str) -> Column:
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(_id, _key, spans)`` for documents with repeated passages: byte positions ``start, end, start, end ...``.
 
-    A document that is a whole copy of an earlier one has the span ``0, -1``.
+    ``_key`` is 0, or tells the texts apart where several have the same id.  A
+    document that is a whole copy of an earlier one has the span ``0, -1``.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -236,7 +237,11 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     buckets = 1 + (keys.agg(F.sum("size")).first()[0] or 0) // BUCKET_TEXT
     firsts = keys.groupBy("key").agg(F.min("_id").alias("first"))
     copies = keys.join(firsts, "key").where("_id > first").select("_id", "_key").distinct().checkpoint()
-    texts = texts.join(broadcast_if_small(copies), ["_id", "_key"], "left_anti")
+    shared_ids = (keys.groupBy("_id").agg(F.min("_key").alias("low"), F.max("_key").alias("high")).where("low < high")
+                  .select("_id", F.lit(True).alias("_shared")).checkpoint())
+    texts = (texts.join(broadcast_if_small(copies), ["_id", "_key"], "left_anti")
+             .join(broadcast_if_small(shared_ids), "_id", "left")
+             .withColumn("_key", F.when(F.col("_shared"), F.col("_key")).otherwise(0)).drop("_shared"))
 
     anchors = (texts.mapInArrow(_anchors, "anchor long, _id long").groupBy("anchor")
                .agg(F.min("_id").alias("low"), F.max("_id").alias("high"), F.count("*").alias("runs")).where("low < high"))
@@ -288,7 +293,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     spans = repeated_spans(docs, id_col, text_col).withColumnsRenamed({"_id": "_span_id", "_key": "_span_key"})
     kind = docs.schema[id_col].dataType.simpleString()
-    same = (F.col("_id").cast("long") == F.col("_span_id")) & (_text_key("_text") == F.col("_span_key"))
+    same = (F.col("_id").cast("long") == F.col("_span_id")) & F.col("_span_key").isin(F.lit(0), _text_key("_text"))
     return (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
             .join(broadcast_if_small(spans), same, "left").drop("_span_id", "_span_key")
             .mapInArrow(_cut, f"_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
