@@ -1,15 +1,16 @@
-"""Scoring texts with an interpolated modified Kneser-Ney bigram model.
+"""Scoring texts with an interpolated modified Kneser-Ney n-gram model.
 
-The model is counted over every training text.  Tasks combine the word pairs
-of a few million tokens at a time and deal them out by their first word; each
-part then sums its pairs and stores them as sorted hash arrays in the shared
-folder.  Scoring tasks memory-map these arrays and look up each text's pairs
-in sorted order, so neither the driver nor any task ever holds the model.
+The model is counted over every training text.  Tasks combine the runs of
+``order`` words of a few million tokens at a time and deal them out by the word
+before the last.  All contexts of a word end with that word, so each part counts
+its runs of every length by itself and stores them as sorted hash arrays in the
+shared folder.  Scoring tasks memory-map these arrays, so neither the driver nor
+any task ever holds the model.
 
-Three discounts are taken from the counts of counts, for pairs and for the
-lower order, whose counts are the numbers of different words before a word.
-The lower order in turn is interpolated with an even share for every known
-word and one for all unknown ones.
+The longest runs count as often as they occur, shorter ones by the number of
+different words before them.  Three discounts per length are taken from the
+counts of counts; what they set aside goes to the next shorter length, and at
+last in even shares to every known word and one for all unknown ones.
 
 Words are runs without white space, A-Z and a-z alike; every text ends with an
 end token, which is counted and scored.  Null and empty texts consist of the
@@ -27,147 +28,197 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.shared_arrays import map_array, save_array
+from marquee.llm.hash_tables import HashTable, save_table
 from marquee.llm.words import NOT_SPACE, mix, text_slices, word_hashes
 from marquee.session import fresh_folder
 
+#: Words of the longest runs that are counted: each word is judged by two words before it.
+ORDER = 3
+
 _START, _END = np.uint64(1), np.uint64(2)
-#: Tokens whose pairs are combined before they leave a task.
+#: Tokens whose runs are combined before they leave a task.
 _COMBINED_AT_ONCE = 4_000_000
-_BLOBS = "part int, left binary, runs binary, right binary, counts binary"
-_WORD_BLOBS = "part int, word binary, counts binary, before binary, n1 long, n2 long, n3 long, n4 long"
+_RUNS = "part int, words binary, runs binary, counts binary"
 
 
 class Model(NamedTuple):
     """Where the arrays are, and the corpus-wide totals."""
 
     folder: str
+    order: int
     parts: int
     tokens: int
     words: int
     pairs: int
-    pair_discounts: tuple[float, float, float]
-    word_discounts: tuple[float, float, float]
+    #: For runs of one word, two words and so on.
+    discounts: list[tuple[float, float, float]]
+    #: How many words follow one, two, or more different words.
     word_classes: tuple[int, int, int]
 
 
-def text_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of all texts with their end tokens, the token before each, and the texts' first tokens' indices."""
+def text_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of all texts with their end tokens, and the texts' first tokens' indices."""
     words, firsts = word_hashes(data, offsets, NOT_SPACE)
-    tokens = np.insert(words, firsts[1:], _END)
-    firsts = firsts + np.arange(len(firsts))
-    before = np.empty_like(tokens)
-    before[1:] = tokens[:-1]
-    before[firsts[:-1]] = _START
-    return tokens, before, firsts
+    return np.insert(words, firsts[1:], _END), firsts + np.arange(len(firsts))
+
+
+def words_before(tokens: np.ndarray, firsts: np.ndarray, order: int) -> list[np.ndarray]:
+    """For each token the word before it, the one before that and so on; start tokens precede each text."""
+    place = np.arange(len(tokens)) - np.repeat(firsts[:-1], np.diff(firsts))
+    return [np.where(place >= back, np.roll(tokens, back), _START) for back in range(1, order)]
+
+
+def _chain(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(keys * np.uint64(0xD6E8FEB86659FD93) + words)
+
+
+def _contexts(before: list[np.ndarray]) -> list[np.ndarray]:
+    """Keys of the contexts of one word, two words and so on."""
+    keys = [mix(before[0])]
+    for words in before[1:]:
+        keys.append(_chain(keys[-1], words))
+    return keys
 
 
 def _sum_by(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct sorted keys and the sums of the values of each."""
+    """An index of each distinct key, in the keys' order, and the sums of the values of each."""
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], *(np.add.reduceat(v[order], first) if len(first) else v[:0] for v in values)
+    return order[first], *(np.add.reduceat(v[order], first) if len(first) else v[:0] for v in values)
 
 
 def _part(words: np.ndarray, parts: int) -> np.ndarray:
     return ((words >> np.uint64(40)) % np.uint64(parts)).astype(np.int64)
 
 
-def _pair_key(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return mix(left * np.uint64(0xD6E8FEB86659FD93) + right)
+def _groups(sorted_values: np.ndarray) -> Iterator[tuple]:
+    first = np.flatnonzero(np.concatenate([[True], sorted_values[1:] != sorted_values[:-1]]))
+    return zip(sorted_values[first], first, np.append(first[1:], len(sorted_values)), strict=True)
 
 
-def _pair_counter(parts: int):
-    def combined(tokens: list, before: list) -> Iterator[pa.RecordBatch]:
-        left, right = np.concatenate(before), np.concatenate(tokens)
-        order = np.lexsort((right, left))
-        left, right = left[order], right[order]
-        first = np.flatnonzero(np.concatenate([[True], (left[1:] != left[:-1]) | (right[1:] != right[:-1])]))
-        counts = np.diff(np.append(first, len(left))).astype(np.uint32)
-        left, right = left[first], right[first]
-        part = _part(left, parts)
-        order = np.argsort(part, kind="stable")
-        left, right, counts, part = left[order], right[order], counts[order], part[order]
-        for p, begin, end in _groups(part):
-            run = np.flatnonzero(np.concatenate([[True], left[begin + 1:end] != left[begin:end - 1]]))
-            sizes = np.diff(np.append(run, end - begin)).astype(np.uint32)
-            yield _row(int(p), left[begin:end][run], sizes, right[begin:end], counts[begin:end], names=_BLOBS)
+def _planes(numbers: np.ndarray) -> bytes:
+    """Small numbers with all their first bytes together, then all second ones, so that they compress well."""
+    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def _run_counter(order: int, parts: int):
+    def combined(held: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        # The word before the last comes first: it decides the part.
+        columns = [np.concatenate(c) for c in zip(*held, strict=True)]
+        words = np.unique(np.concatenate([columns[-1], [_START]]))
+        part = _part(words, parts)
+        by_part = np.argsort(part, kind="stable")
+        number = np.empty(len(words), np.uint32)
+        number[by_part] = np.arange(len(words))
+        columns = [number[np.searchsorted(words, c)] for c in columns]
+        words, part = words[by_part], part[by_part]
+        ranked = np.lexsort(columns[::-1])
+        columns = [c[ranked] for c in columns]
+        new = np.zeros(len(ranked), bool)
+        new[0] = True
+        for c in columns:
+            new[1:] |= c[1:] != c[:-1]
+        first = np.flatnonzero(new)
+        counts = np.diff(np.append(first, len(new)))
+        columns = [c[first] for c in columns]
+        for p, begin, end in _groups(part[columns[0]]):
+            used = np.zeros(len(words), bool)
+            for c in columns:
+                used[c[begin:end]] = True
+            local = np.cumsum(used) - 1
+            runs = np.concatenate([local[c[begin:end]] for c in columns])
+            yield _row(_RUNS, int(p), words[used].tobytes(), _planes(runs), _planes(counts[begin:end]))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, before, held = [], [], 0
+        held, size = [], 0
         for _, data, offsets in text_slices(batches, "text"):
-            own, previous, _ = text_tokens(data, offsets)
-            tokens.append(own)
-            before.append(previous)
-            held += len(own)
-            if held > _COMBINED_AT_ONCE:
-                yield from combined(tokens, before)
-                tokens, before, held = [], [], 0
-        if held:
-            yield from combined(tokens, before)
+            tokens, firsts = text_tokens(data, offsets)
+            held.append([*words_before(tokens, firsts, order), tokens])
+            size += len(tokens)
+            if size > _COMBINED_AT_ONCE:
+                yield from combined(held)
+                held, size = [], 0
+        if size:
+            yield from combined(held)
 
     return count
 
 
-def _groups(sorted_values: np.ndarray) -> Iterator[tuple]:
-    first = np.flatnonzero(np.concatenate([[True], sorted_values[1:] != sorted_values[:-1]]))
-    return zip(sorted_values[first], first, np.append(first[1:], len(sorted_values)), strict=True)
+def _row(names: str, *values) -> pa.RecordBatch:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    fields = [f.split() for f in names.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array([v], kinds[kind]) for v, (_, kind) in zip(values, fields, strict=True)],
+                                      [name for name, _ in fields])
 
 
-def _row(*values, names: str) -> pa.RecordBatch:
-    fields = [f.split() for f in names.split(", ")]
-    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
-    arrays = [pa.array([v.tobytes() if isinstance(v, np.ndarray) else v], kinds[kind])
-              for v, (_, kind) in zip(values, fields, strict=True)]
-    return pa.RecordBatch.from_arrays(arrays, [name for name, _ in fields])
+def _classes(counts: np.ndarray) -> np.ndarray:
+    """How many counts are 1, 2, 3 and 4."""
+    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
 
 
-def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x, kind) for x in table[column].to_pylist()])
+def _class_names(lengths: Iterable[int]) -> list[str]:
+    return [f"runs{k}_{n}" for k in lengths for n in (1, 2, 3, 4)]
 
 
-def _classes(counts: np.ndarray) -> list[int]:
-    """How many counts are 1, 2, 3 and 4."""
-    return [int((counts == n).sum()) for n in (1, 2, 3, 4)]
+def _word_rows(order: int) -> str:
+    names = ", ".join(f"{n} long" for n in _class_names(range(2, order + 1)))
+    return f"part int, word binary, counts binary, before binary, {names}"
 
 
-def _pair_writer(folder: str, parts: int):
+def _run_writer(folder: str, order: int, parts: int):
     def write(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
-        left = np.repeat(_joined(table, "left", np.uint64), _joined(table, "runs", np.uint32))
-        right, counts = _joined(table, "right", np.uint64), _joined(table, "counts", np.uint32).astype(np.int64)
-        keys = _pair_key(left, right)
-        order = np.argsort(keys)
-        first = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]]))
-        keys, counts, left, right = keys[order][first], np.add.reduceat(counts[order], first), left[order][first], right[order][first]
-        save_array(folder, f"pairs-{part}", keys)
-        save_array(folder, f"pair-counts-{part}", np.minimum(counts, 2 ** 32 - 1).astype(np.uint32))
-        once, twice = (counts == 1).astype(np.int64), (counts == 2).astype(np.int64)
-        contexts, *sums = _sum_by(left, counts, once, twice, np.ones_like(counts))
-        save_array(folder, f"contexts-{part}", contexts)
-        save_array(folder, f"context-sums-{part}", np.stack(sums, 1))
-        words, totals, before = _sum_by(right, counts, np.ones_like(counts))
-        order = np.argsort(_part(words, parts), kind="stable")
-        words, totals, before = words[order], totals[order], before[order]
-        rows = [_row(int(p), words[a:b], totals[a:b], before[a:b], *(_classes(counts) if a == 0 else [0] * 4), names=_WORD_BLOBS)
-                for p, a, b in _groups(_part(words, parts))]
-        return pa.Table.from_batches(rows)
+        columns, counts = [[] for _ in range(order)], []
+        for row in table.to_batches(max_chunksize=1):
+            words = np.frombuffer(row.column("words")[0].as_py(), np.uint64)
+            for c, numbers in zip(columns, np.split(_from_planes(row.column("runs")[0].as_py()), order), strict=True):
+                c.append(words[numbers])
+            counts.append(_from_planes(row.column("counts")[0].as_py()).astype(np.int64))
+        *before, last = [np.concatenate(c) for c in columns]
+        counts = np.concatenate(counts)
+        _, totals = _sum_by(last, counts)
+        contexts, classes = _contexts(before), []
+        for length in range(order, 1, -1):
+            context = contexts[length - 2]
+            keys = _chain(context, last)
+            kept, counts = _sum_by(keys, counts)
+            save_table(folder, f"runs{length}-{part}", keys[kept], counts)
+            contexts, last = [c[kept] for c in contexts[:length - 1]], last[kept]
+            at, *sums = _sum_by(contexts[-1], counts, (counts == 1).astype(np.int64), (counts == 2).astype(np.int64),
+                                np.ones_like(counts))
+            # A context seen once needs no entry: that it was seen at all shows in the runs one word shorter.
+            often = sums[0] > 1
+            save_table(folder, f"contexts{length}-{part}", contexts[-1][at[often]], *(s[often] for s in sums))
+            classes.append(_classes(counts))
+            counts = np.ones_like(counts)
+        named, befores = _sum_by(last, counts)
+        # Both sums are in the order of the same words.
+        words, classes = last[named], np.concatenate(classes[::-1]).tolist()
+        ranked = np.argsort(_part(words, parts), kind="stable")
+        words, totals, befores = words[ranked], totals[ranked], befores[ranked]
+        return pa.Table.from_batches([
+            _row(_word_rows(order), int(p), words[a:b].tobytes(), totals[a:b].tobytes(), befores[a:b].tobytes(),
+                 *(classes if a == 0 else [0] * len(classes))) for p, a, b in _groups(_part(words, parts))])
 
     return write
 
 
-def _word_writer(folder: str):
+def _word_writer(folder: str, order: int):
     def write(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
-        words, totals, before = _sum_by(*(_joined(table, c, k) for c, k in (
-            ("word", np.uint64), ("counts", np.int64), ("before", np.int64))))
-        save_array(folder, f"words-{part}", words)
-        save_array(folder, f"word-sums-{part}", np.stack([totals, before], 1))
-        found = {"tokens": totals.sum(), "words": len(words), "pairs": before.sum()}
-        found |= {f"w{n}": v for n, v in enumerate(_classes(before), 1)}
-        found |= {f"p{n}": sum(table[f"n{n}"].to_pylist()) for n in (1, 2, 3, 4)}
-        return pa.Table.from_pylist([{k: int(v) for k, v in found.items()} | {"part": part}])
+        words, totals, before = (np.concatenate([np.frombuffer(x, kind) for x in table[c].to_pylist()]) for c, kind in (
+            ("word", np.uint64), ("counts", np.int64), ("before", np.int64)))
+        kept, totals, before = _sum_by(mix(words), totals, before)
+        save_table(folder, f"words-{part}", mix(words[kept]), totals, before)
+        found = {"tokens": totals.sum(), "words": len(kept), "pairs": before.sum()}
+        found |= dict(zip(_class_names([1]), _classes(before), strict=True))
+        found |= {n: sum(table[n].to_pylist()) for n in _class_names(range(2, order + 1))}
+        return pa.Table.from_pylist([{k: int(v) for k, v in found.items()}])
 
     return write
 
@@ -181,76 +232,75 @@ def _discounts(classes: list[int]) -> tuple[float, float, float]:
     return tuple(min(max(d, 0.01), k - 0.01) for k, d in enumerate(found, 1))
 
 
-def train(docs: DataFrame, text_col: str = "text", parts: int | None = None) -> Model:
-    """Count all texts and store the model; ``parts`` defaults to the session's shuffle partitions."""
+def train(docs: DataFrame, text_col: str = "text", order: int = ORDER, parts: int | None = None) -> Model:
+    """Count all texts and store the model; ``parts`` defaults to the session's shuffle partitions.
+
+    ``order`` is the length of the longest runs of words, at least two.
+    """
+    if order < 2:
+        raise ValueError("order must be at least 2")
     spark = docs.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = fresh_folder(spark, "language-model")
     folder = folder if "://" in folder or folder.startswith(("file:", "/")) else f"file://{folder}"
-    pairs = docs.select(F.col(text_col).alias("text")).mapInArrow(_pair_counter(parts), _BLOBS)
-    words = pairs.groupBy("part").applyInArrow(_pair_writer(folder, parts), _WORD_BLOBS)
-    names = ["tokens", "words", "pairs", *(f"{k}{n}" for k in "wp" for n in (1, 2, 3, 4))]
-    schema = ", ".join(f"{n} long" for n in names) + ", part long"
-    found = words.groupBy("part").applyInArrow(_word_writer(folder), schema).agg(
+    runs = docs.select(F.col(text_col).alias("text")).mapInArrow(_run_counter(order, parts), _RUNS)
+    words = runs.groupBy("part").applyInArrow(_run_writer(folder, order, parts), _word_rows(order))
+    names = ["tokens", "words", "pairs", *_class_names(range(1, order + 1))]
+    found = words.groupBy("part").applyInArrow(_word_writer(folder, order), ", ".join(f"{n} long" for n in names)).agg(
         *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names]).first()
-    classes = [[found[f"{k}{n}"] for n in (1, 2, 3, 4)] for k in "pw"]
-    once, twice = classes[1][:2]
-    return Model(folder, parts, found["tokens"], found["words"], found["pairs"], _discounts(classes[0]),
-                 _discounts(classes[1]), (once, twice, found["words"] - once - twice))
+    classes = [[found[n] for n in _class_names([k])] for k in range(1, order + 1)]
+    once, twice = classes[0][:2]
+    return Model(folder, order, parts, found["tokens"], found["words"], found["pairs"], [_discounts(c) for c in classes],
+                 (once, twice, found["words"] - once - twice))
 
 
 @lru_cache(maxsize=4096)
-def _mapped(folder: str, name: str, kind: type) -> np.ndarray:
-    try:
-        return map_array(folder, name, kind)
-    except FileNotFoundError:  # no training text had a word in this part
-        return np.zeros(0, kind)
-
-
-def _look_up(folder: str, kind: str, sums: str, width: int, number: type, words: np.ndarray, keys: np.ndarray,
-             parts: int) -> np.ndarray:
-    """Stored sums for each (distinct, sorted by part) key; zeros for unknown ones."""
-    found = np.zeros((len(keys), width), np.int64)
-    if len(keys):
-        for part, begin, end in _groups(_part(words, parts)):
-            known = _mapped(folder, f"{kind}-{part}", np.uint64)
-            if len(known):
-                at = np.minimum(np.searchsorted(known, keys[begin:end]), len(known) - 1)
-                hit = known[at] == keys[begin:end]
-                values = _mapped(folder, f"{sums}-{part}", number).reshape(-1, width)
-                found[begin:end][hit] = values[at[hit]]
-    return found
+def _table(folder: str, name: str, columns: int) -> HashTable:
+    return HashTable(folder, name, columns)
 
 
-def _distinct(model: Model, words: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys by part, with the words that place them, and the way back to all keys."""
-    keys, first, back = np.unique(keys, return_index=True, return_inverse=True)
-    order = np.argsort(_part(words[first], model.parts), kind="stable")
-    place = np.empty_like(order)
-    place[order] = np.arange(len(order))
-    return words[first][order], keys[order], place[back]
+def _look_up(model: Model, name: str, columns: int, part: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Stored counts for each key, given in the order of their parts; zeros for unknown ones."""
+    found = np.zeros((len(keys), columns), np.int64)
+    if model.tokens and len(keys):
+        for p, begin, end in _groups(part):
+            found[begin:end] = _table(model.folder, f"{name}-{p}", columns).find(keys[begin:end])
+    return found
 
 
 def _discount(counts: np.ndarray, discounts: tuple) -> np.ndarray:
     return np.array([0.0, *discounts])[np.minimum(counts, 3)]
 
 
-def score_tokens(model: Model, tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log10 probability of each token after the one before it, and each token's training count."""
-    words, keys, back = _distinct(model, tokens, tokens)
-    sums = _look_up(model.folder, "words", "word-sums", 2, np.int64, words, keys, model.parts)[back]
-    spare = sum(d * n for d, n in zip(model.word_discounts, model.word_classes, strict=True))
+def score_tokens(model: Model, tokens: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 probability of each token after those before it in its text, and each token's training count."""
+    part = _part(tokens, model.parts)
+    ranked = np.argsort(part, kind="stable")
+    sums = np.empty((len(tokens), 2), np.int64)
+    sums[ranked] = _look_up(model, "words", 2, part[ranked], mix(tokens[ranked]))
+    spare = sum(d * n for d, n in zip(model.discounts[0], model.word_classes, strict=True))
     even = 1 / (model.words + 1)
-    lower = ((np.maximum(sums[:, 1] - _discount(sums[:, 1], model.word_discounts), 0) + spare * even) / model.pairs
-             if model.pairs else np.full(len(tokens), even))
-    words, keys, back = _distinct(model, before, before)
-    total, once, twice, kinds = _look_up(model.folder, "contexts", "context-sums", 4, np.int64, words, keys, model.parts)[back].T
-    words, keys, back = _distinct(model, before, _pair_key(before, tokens))
-    pairs = _look_up(model.folder, "pairs", "pair-counts", 1, np.uint32, words, keys, model.parts)[back, 0]
-    one, two, more = model.pair_discounts
-    left = one * once + two * twice + more * (kinds - once - twice)
-    chance = (np.maximum(pairs - _discount(pairs, model.pair_discounts), 0) + left * lower) / np.maximum(total, 1)
-    return np.log10(np.where(total > 0, chance, lower)), sums[:, 0]
+    chance = ((np.maximum(sums[:, 1] - _discount(sums[:, 1], model.discounts[0]), 0) + spare * even) / model.pairs
+              if model.pairs else np.full(len(tokens), even))
+
+    before = words_before(tokens, firsts, model.order)
+    part = _part(before[0], model.parts)
+    ranked = np.argsort(part, kind="stable")
+    part, known = part[ranked], sums[:, 0] > 0
+    for length, context in enumerate(_contexts(before), 2):
+        runs, stats = np.empty(len(tokens), np.int64), np.empty((len(tokens), 4), np.int64)
+        runs[ranked] = _look_up(model, f"runs{length}", 1, part, _chain(context, tokens)[ranked])[:, 0]
+        stats[ranked] = _look_up(model, f"contexts{length}", 4, part, context[ranked])
+        # The context is the run that ended with the token before; texts start in a context that all texts share.
+        seen = np.roll(known, 1)
+        seen[firsts[:-1]] = model.tokens > 0
+        stats[seen & (stats[:, 0] == 0)] = (1, 1, 0, 1)
+        total, once, twice, kinds = stats.T
+        one, two, more = discounts = model.discounts[length - 1]
+        left = one * once + two * twice + more * (kinds - once - twice)
+        longer = (np.maximum(runs - _discount(runs, discounts), 0) + left * chance) / np.maximum(total, 1)
+        chance, known = np.where(total > 0, longer, chance), runs > 0
+    return np.log10(chance), sums[:, 0]
 
 
 def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -260,9 +310,9 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
     ``10 ** (-score / n_tokens)`` is a text's perplexity.
     """
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece, data, offsets in text_slices(batches, "_text"):
-            tokens, before, firsts = text_tokens(data, offsets)
-            logs, counts = score_tokens(model, tokens, before)
+        for piece, data, offsets in text_slices(batches, "_text", 1 << 20):
+            tokens, firsts = text_tokens(data, offsets)
+            logs, counts = score_tokens(model, tokens, firsts)
             base = np.log10((counts + 0.1) / (model.tokens + 0.1 * (model.words + 1)))
             per_text = [np.add.reduceat(v, firsts[:-1]) for v in ((counts > 0).astype(np.int64), base, logs)]
             yield pa.RecordBatch.from_arrays([piece.column("_id"), pa.array(np.diff(firsts)), *map(pa.array, per_text)],

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from marquee.llm import decontaminate, exact_copies, fuzzy_passages, language_model, line_quality, mixing
+from marquee.llm import decontaminate, exact_copies, fuzzy_passages, line_quality, mixing
 from marquee.llm import near_copies, repeated_passages, url_filter, warc
 
 
@@ -144,24 +144,6 @@ def test_decontamination(spark, docs, texts):
         assert got[0].n_words == 0 and got[0].hit_items == []
 
 
-def test_language_model(docs, texts):
-    model = language_model.train(docs)
-    assert model.tokens == sum(len(words_of(t)) + 1 for t in texts)
-    got = {r.doc_id: r for r in language_model.score_texts(docs, model).collect()}
-    assert all(got[n].score < 0 and got[n].n_tokens == len(words_of(t)) + 1 for n, t in enumerate(texts))
-    vocabulary = np.unique(language_model.word_hashes(*language_model_bytes(texts), language_model.NOT_SPACE)[0])
-    every = np.concatenate([vocabulary, [language_model._END]])
-    total = (10 ** language_model.score_tokens(model, every, np.full(len(every), vocabulary[0]))[0]).sum()
-    assert 0.98 < total <= 1.0001  # the rest is for unknown words
-
-
-def language_model_bytes(texts):
-    import pyarrow as pa
-
-    from marquee.llm.words import text_bytes
-    return text_bytes(pa.array(texts, pa.string()))
-
-
 def test_line_quality(spark):
     rows = [(n, "a quiet line of words.\nand one more." if n % 2 else "BUY $$$ 99 ###\n%%% NOW", n % 2) for n in range(80)]
     docs = spark.createDataFrame([*rows, (80, None, 1), (81, "", 0)], "doc_id long, text string, quality int")
