@@ -97,13 +97,24 @@ def _groups(sorted_values: np.ndarray) -> Iterator[tuple]:
     return zip(sorted_values[first], first, np.append(first[1:], len(sorted_values)), strict=True)
 
 
-def _planes(numbers: np.ndarray) -> bytes:
-    """Small numbers with all their first bytes together, then all second ones, so that they compress well."""
-    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compress numbers, their first bytes together, then all second ones and so on."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), -1).T)
+    return planes.nbytes.to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _pack_words(words: np.ndarray) -> bytes:
+    """Ascending words by their steps, which are smaller."""
+    return _pack(np.diff(words, prepend=np.uint64(0)))
+
+
+def _unpack_words(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data, np.uint64), dtype=np.uint64)
 
 
 def _run_counter(order: int, parts: int):
@@ -112,27 +123,23 @@ def _run_counter(order: int, parts: int):
         columns = [np.concatenate(c) for c in zip(*held, strict=True)]
         words = np.unique(np.concatenate([columns[-1], [_START]]))
         part = _part(words, parts)
-        by_part = np.argsort(part, kind="stable")
-        number = np.empty(len(words), np.uint32)
-        number[by_part] = np.arange(len(words))
-        columns = [number[np.searchsorted(words, c)] for c in columns]
-        words, part = words[by_part], part[by_part]
-        ranked = np.lexsort(columns[::-1])
+        columns = [np.searchsorted(words, c).astype(np.uint32) for c in columns]
+        ranked = np.lexsort([*columns[::-1], part[columns[0]]])
         columns = [c[ranked] for c in columns]
         new = np.zeros(len(ranked), bool)
         new[0] = True
         for c in columns:
             new[1:] |= c[1:] != c[:-1]
         first = np.flatnonzero(new)
-        counts = np.diff(np.append(first, len(new)))
+        counts = np.diff(np.append(first, len(new))).astype(np.uint32)
         columns = [c[first] for c in columns]
         for p, begin, end in _groups(part[columns[0]]):
             used = np.zeros(len(words), bool)
             for c in columns:
                 used[c[begin:end]] = True
-            local = np.cumsum(used) - 1
+            local = np.cumsum(used, dtype=np.uint32) - np.uint32(1)
             runs = np.concatenate([local[c[begin:end]] for c in columns])
-            yield _row(_RUNS, int(p), words[used].tobytes(), _planes(runs), _planes(counts[begin:end]))
+            yield _row(_RUNS, int(p), _pack_words(words[used]), _pack(runs), _pack(counts[begin:end]))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -175,10 +182,10 @@ def _run_writer(folder: str, order: int, parts: int):
         part = table["part"][0].as_py()
         columns, counts = [[] for _ in range(order)], []
         for row in table.to_batches(max_chunksize=1):
-            words = np.frombuffer(row.column("words")[0].as_py(), np.uint64)
-            for c, numbers in zip(columns, np.split(_from_planes(row.column("runs")[0].as_py()), order), strict=True):
+            words = _unpack_words(row.column("words")[0].as_py())
+            for c, numbers in zip(columns, np.split(_unpack(row.column("runs")[0].as_py(), np.uint32), order), strict=True):
                 c.append(words[numbers])
-            counts.append(_from_planes(row.column("counts")[0].as_py()).astype(np.int64))
+            counts.append(_unpack(row.column("counts")[0].as_py(), np.uint32).astype(np.int64))
         *before, last = [np.concatenate(c) for c in columns]
         counts = np.concatenate(counts)
         _, totals = _sum_by(last, counts)
@@ -202,7 +209,7 @@ def _run_writer(folder: str, order: int, parts: int):
         ranked = np.argsort(_part(words, parts), kind="stable")
         words, totals, befores = words[ranked], totals[ranked], befores[ranked]
         return pa.Table.from_batches([
-            _row(_word_rows(order), int(p), words[a:b].tobytes(), totals[a:b].tobytes(), befores[a:b].tobytes(),
+            _row(_word_rows(order), int(p), _pack_words(words[a:b]), _pack(totals[a:b]), _pack(befores[a:b]),
                  *(classes if a == 0 else [0] * len(classes))) for p, a, b in _groups(_part(words, parts))])
 
     return write
@@ -211,8 +218,8 @@ def _run_writer(folder: str, order: int, parts: int):
 def _word_writer(folder: str, order: int):
     def write(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
-        words, totals, before = (np.concatenate([np.frombuffer(x, kind) for x in table[c].to_pylist()]) for c, kind in (
-            ("word", np.uint64), ("counts", np.int64), ("before", np.int64)))
+        words = np.concatenate([_unpack_words(x) for x in table["word"].to_pylist()])
+        totals, before = (np.concatenate([_unpack(x, np.int64) for x in table[c].to_pylist()]) for c in ("counts", "before"))
         kept, totals, before = _sum_by(mix(words), totals, before)
         save_table(folder, f"words-{part}", mix(words[kept]), totals, before)
         found = {"tokens": totals.sum(), "words": len(kept), "pairs": before.sum()}
