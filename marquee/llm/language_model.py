@@ -36,6 +36,8 @@ from marquee.session import fresh_folder
 ORDER = 3
 
 _START, _END = np.uint64(1), np.uint64(2)
+#: Words are told apart by 48 bits of their hashes: among 100 million words, some 20 pairs count as one word.
+_DROPPED_BITS = np.uint64(16)
 #: Tokens whose runs are combined before they leave a task.
 _COMBINED_AT_ONCE = 4_000_000
 _RUNS = "part int, words binary, runs binary, counts binary"
@@ -59,7 +61,7 @@ class Model(NamedTuple):
 def text_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Tokens of all texts with their end tokens, and the texts' first tokens' indices."""
     words, firsts = word_hashes(data, offsets, NOT_SPACE)
-    return np.insert(words, firsts[1:], _END), firsts + np.arange(len(firsts))
+    return np.insert(words >> _DROPPED_BITS, firsts[1:], _END), firsts + np.arange(len(firsts))
 
 
 def words_before(tokens: np.ndarray, firsts: np.ndarray, order: int) -> list[np.ndarray]:
@@ -89,7 +91,7 @@ def _sum_by(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _part(words: np.ndarray, parts: int) -> np.ndarray:
-    return ((words >> np.uint64(40)) % np.uint64(parts)).astype(np.int64)
+    return (words % np.uint64(parts)).astype(np.int64)
 
 
 def _groups(sorted_values: np.ndarray) -> Iterator[tuple]:
