@@ -124,7 +124,7 @@ def _run_counter(order: int, parts: int):
         # The word before the last comes first: it decides the part.
         columns = [np.concatenate(c) for c in zip(*held, strict=True)]
         words = np.unique(np.concatenate([columns[-1], [_START]]))
-        part = _part(words, parts)
+        part = _part(words, parts).astype(np.min_scalar_type(parts))
         columns = [np.searchsorted(words, c).astype(np.uint32) for c in columns]
         ranked = np.lexsort([*columns[::-1], part[columns[0]]])
         columns = [c[ranked] for c in columns]
