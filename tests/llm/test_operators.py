@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marquee.llm import decontaminate, exact_copies, fuzzy_passages, line_quality, mixing
@@ -89,6 +90,21 @@ def test_repeated_passages_of_rows_that_share_an_id(spark):
         [(1, passage), (2, ""), (2, own), (2, own), (2, other), (2, own + other), (0, passage), (3, "")])
 
 
+def test_runs_without_a_common_window_are_not_sorted(monkeypatch):
+    """Made-up runs under one anchor: only those that share a string of full length are put in suffix order."""
+    rng = random.Random(9)
+    runs = [bytes(rng.choices(b"abcdefgh", k=70)) for _ in range(40)]
+    runs[7] = runs[3][5:65] + b"xyz"
+    runs += [runs[7], runs[3]]
+    ids = [*range(40), 7, 39]
+    sorted_runs, order = [], repeated_passages.earlier_windows
+    monkeypatch.setattr(repeated_passages, "earlier_windows", lambda text, sizes, ids: sorted_runs.append(len(sizes)) or order(text, sizes, ids))
+    table = pa.table({"_id": ids, "_key": [0] * 42, "anchor": [5] * 42, "start": [100 * n for n in range(42)], "run": pa.array(runs, pa.binary())})
+    found = repeated_passages._bucket(table).to_pylist()
+    assert sorted((r["_id"], r["start"], r["end"]) for r in found) == [(7, 700, 760), (7, 4000, 4060), (39, 4100, 4170)]
+    assert sorted_runs == [2]
+
+
 def test_previous_smaller():
     rng = random.Random(3)
     for size in [0, 1, 2, 3, 7, 8, 9, 100, 257]:
