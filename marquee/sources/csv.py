@@ -55,12 +55,13 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
     return reader.schema(schema).option("mode", "PERMISSIVE" if damaged_as_null or damaged_line else "FAILFAST").csv(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, file_rows: int = 0) -> None:
     """Write headed CSV, quoting fields with commas, quotes or line breaks and
     doubling inner quotes; null is written as an empty field and white space
-    around values is kept."""
+    around values is kept.  With ``file_rows`` no file holds more rows, so that
+    files read as a whole (see ``read_csv_text``) stay small."""
     out = df.coalesce(1) if single_file else df
-    (out.write.option("header", True).option("quote", '"').option("escape", '"')
+    (out.write.option("maxRecordsPerFile", file_rows).option("header", True).option("quote", '"').option("escape", '"')
      .option("nullValue", "").option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .mode("errorifexists").csv(path))

@@ -82,6 +82,16 @@ def test_csv_round_trip_keeps_quotes_commas_and_line_breaks(spark, sf001):
     assert multiset(back) == multiset(md.replace("", None))
 
 
+def test_csv_files_hold_a_bounded_number_of_rows(spark, sf001):
+    from pyspark.sql import functions as F
+    folder = tempfile.mkdtemp(prefix="marquee-csv-") + "/metadata"
+    md = FM.read_metadata(spark, sf001).select(*FM.METADATA_COLUMNS).coalesce(1)
+    CSV.write_csv(md, folder, file_rows=100)
+    back = CSV.read_csv_text(spark, folder)
+    assert max(r["count"] for r in back.groupBy(F.input_file_name()).count().collect()) <= 100
+    assert multiset(back) == multiset(md.replace("", None))
+
+
 def test_json_lines_keep_source_order(spark, sf001):
     folder = tempfile.mkdtemp(prefix="marquee-json-") + "/records"
     raw = FM.read_infobox_text(spark, sf001)
