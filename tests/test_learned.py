@@ -79,3 +79,9 @@ def test_similar_films_do_not_depend_on_the_pieces(ratings, monkeypatch):
     monkeypatch.setattr(SM, "_HELD", 1000)
     assert whole and sorted(SM.most_similar(ratings).collect()) == whole
     assert SM.most_similar(ratings.limit(0)).count() == 0
+
+
+def test_rows_are_not_copied_for_every_pair_of_blocks(ratings):
+    tastes = RC.learn_tastes(ratings.select("userId", "movieId", "rating"))
+    for found in (SM.most_similar(ratings), RC.best_unrated(tastes, ratings, ratings.select("movieId"))):
+        assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
