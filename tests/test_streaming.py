@@ -167,3 +167,15 @@ def test_refresh_stopped_anywhere_can_be_run_again(spark, sf001, monkeypatch, st
         movies = RF.refresh_movies(late, metadata.limit(0), store, "second")
     assert multiset(movies) == multiset(MV.reconcile_movies(spark, sf001))
     assert 0 < TS.read(spark, store, "movie_rows").count() - stopped < before
+
+
+def test_running_counts_keep_their_state_on_disk(spark, sf001):
+    from marquee.session import fresh_folder
+    from marquee.sources import tables as TS
+    from marquee.streaming.common import publish_changes
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    store = TS.run_store(spark, "state_test")
+    query = publish_changes(SR.value_counts_stream(SR._ratings(spark, sf001)), store.qualified("counts"), fresh_folder(spark, "state_test"))
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for state in query.lastProgress["stateOperators"] for name in state["customMetrics"])
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
