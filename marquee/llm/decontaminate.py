@@ -183,11 +183,12 @@ def _blocks_on(spark: SparkSession, benchmark: DataFrame, item_col: str, item_te
         yield spark.sparkContext.broadcast((names, _patterns(texts, width)))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """The documents without a benchmark passage, with their own columns."""
-    marked = docs.withColumn("_row", F.struct(*[F.col(f"`{c}`") for c in docs.columns]))
-    found = find_benchmark_hits(marked, benchmark, keep=["_row"], **options)
-    return found.where("n_hit = 0").select("_row.*")
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]  # texts are sent to the search once, not in the row too
+    marked = docs.select(F.struct(*others or [F.lit(0)]).alias("_row"), F.col(f"`{text_col}`").alias("_text"))
+    found = find_benchmark_hits(marked, benchmark, text_col="_text", **options).where("n_hit = 0")
+    return found.select(*[(F.col("_text") if c == text_col else F.col("_row")[c]).alias(c) for c in docs.columns])
 
 
 def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
