@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -105,6 +106,22 @@ def test_runs_without_a_common_window_are_not_sorted(monkeypatch):
     assert sorted_runs == [2]
 
 
+@pytest.mark.parametrize("step, most_mb", [("_anchors", 40), ("_cut", 4)])
+def test_a_large_batch_of_texts_takes_little_memory(step, most_mb):
+    """Made-up texts, 8 MB in one batch, are worked through in small pieces."""
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefgh ", k=4000)) for _ in range(2000)]
+    batch = pa.RecordBatch.from_pydict({"_id": range(2000), "_text": texts, "spans": [[0, 60]] * 2000})
+    tracemalloc.start()
+    try:
+        rows = sum(len(found) for found in getattr(repeated_passages, step)([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows >= 2000
+    assert peak < most_mb << 20
+
+
 def test_previous_smaller():
     rng = random.Random(3)
     for size in [0, 1, 2, 3, 7, 8, 9, 100, 257]:
